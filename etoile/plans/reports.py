@@ -328,7 +328,7 @@ def category_price_stats(produits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("produits"),
         F.min("prix_ht").alias("prix_min"),
         F.max("prix_ht").alias("prix_max"),
-        F.avg("prix_ht").cast("double").alias("prix_moyen"),
+        F.avg(F.col("prix_ht").cast("double")).alias("prix_moyen"),
         F.count_distinct("fournisseur").alias("fournisseurs"))
 
 
