@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from etoile.model import CLIENTS, PRODUITS, VENTES
+from etoile.model import CLIENTS, DIMENSIONS, PRODUITS, VENTES
 from etoile.plans import affinity, approx, audit, customers, planning, reports
 from etoile.plans.load import LoadStopped, Star, load_star, lot_report, pending_lots, read_star
 from etoile.session import shared_folder
@@ -243,3 +243,64 @@ seasonal_demand_forecast = _on_star(planning.seasonal_demand_forecast)
 def customer_age_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.customer_age_distribution(star(spark, sf_dir).clients)
 
+
+
+# -- streams ---------------------------------------------------------------------
+
+def _stream_setup(spark: SparkSession, sf_dir: str, purpose: str):
+    from etoile.streaming.sales_stream import load_dimensions, sales_stream
+
+    wh = _fresh_warehouse(spark, sf_dir, purpose)
+    load_dimensions(wh, read_parquet_feeds(spark, sf_dir, tuple(s.feed for s in DIMENSIONS)))
+    return wh, sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet")
+
+
+def stream_sales_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact kept upserted by streaming the sales lots in."""
+    from etoile.streaming.sales_stream import upsert_sales_stream
+
+    wh, stream = _stream_setup(spark, sf_dir, "stream-upsert")
+    upsert_sales_stream(wh, stream, wh.path("_checkpoints", "sales"))
+    return read_star(wh).ventes
+
+
+def stream_monthly_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly revenue per store, maintained as the sales lots stream in."""
+    from etoile.streaming.sales_stream import monthly_revenue_table, upsert_sales_stream
+
+    wh, stream = _stream_setup(spark, sf_dir, "stream-monthly")
+    upsert_sales_stream(wh, stream, wh.path("_checkpoints", "sales"), maintain_monthly=True)
+    return monthly_revenue_table(wh)
+
+
+def stream_store_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily revenue per store from lines received before their sale day closed."""
+    from etoile.streaming.sales_stream import daily_store_revenue, on_time_sales_stream
+
+    wh, stream = _stream_setup(spark, sf_dir, "stream-daily")
+    on_time_sales_stream(wh, stream, wh.path("_checkpoints", "sales"))
+    return daily_store_revenue(wh)
+
+
+def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected lines per lot and reason, as the sales lots stream in."""
+    from etoile.streaming.sales_stream import reject_monitor_stream, sales_stream
+
+    s = star(spark, sf_dir)
+    wh = _fresh_warehouse(spark, sf_dir, "stream-monitor")
+    dims = {"temps": s.temps, "produits": s.produits, "clients": s.clients, "localisation": s.localisation}
+    out = wh.path("monitor")
+    reject_monitor_stream(sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet"), dims, out,
+                          wh.path("_checkpoints", "monitor"))
+    return spark.read.parquet(out).select("lot_id", "reject_reason", "lignes", "part")
+
+
+def stream_late_line_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales lines received more than 30 days after their sale date, from the stream."""
+    from etoile.streaming.sales_stream import late_line_alerts_stream, sales_stream
+
+    wh = _fresh_warehouse(spark, sf_dir, "stream-alerts")
+    out = wh.path("alerts")
+    late_line_alerts_stream(sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet"), out,
+                            wh.path("_checkpoints", "alerts"))
+    return spark.read.parquet(out)

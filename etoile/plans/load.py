@@ -73,8 +73,12 @@ def _typed(spec: TableSpec, df: DataFrame) -> DataFrame:
 
 def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str = "fail",
                dims: Mapping[str, DataFrame] | None = None, up_to_lot: str | None = None,
-               on_stage: Callable[[str, str], None] | None = None) -> bool:
-    """Load the pending lots of one feed into its table; True when something was committed."""
+               on_stage: Callable[[str, str], None] | None = None) -> list[str] | None:
+    """Load the pending lots of one feed into its table.
+
+    Returns None when there was no pending lot, else the partitions the run
+    rewrote (``[""]`` for an unpartitioned table, ``[]`` when every lot failed).
+    """
     spark = wh.spark
     state = wh.state(spec.name)
     attempt = wh.new_attempt()
@@ -95,7 +99,7 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
     quality.lot_summary(tagged, on_violation).write.mode("errorifexists").parquet(lots_path)
     lots = spark.read.parquet(lots_path)
     if lots.isEmpty():
-        return False
+        return None
     stage(spec.name, "tagged")
 
     raw_cols = quality.raw_columns(spec, raw)
@@ -106,6 +110,7 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
 
     accepted = _typed(spec, quality.accepted_rows(tagged, lots))
     parts = dict(state.parts)
+    rewritten: list[str] = []
     if spec.partition is not None:
         accepted_p = accepted.withColumn(PARTITION, spec.partition())
         # Months touched by the batch: bounded by the calendar, not by the data volume.
@@ -114,10 +119,12 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
             stored = wh.read(spec.name, spec.schema, parts=touched, state=state)
             merged = upsert(stored, accepted, spec.key, "lot_id").withColumn(PARTITION, spec.partition())
             parts.update(wh.write_data(spec.name, attempt, merged, PARTITION, touched))
+            rewritten = touched
     elif not accepted.isEmpty():
         stored = wh.read(spec.name, spec.schema, state=state)
         merged = upsert(stored, accepted, spec.key, "lot_id")
         parts = wh.write_data(spec.name, attempt, merged, None, [""])
+        rewritten = [""]
     stage(spec.name, "merged")
 
     extras = [F.col(f"{quality.RAW}.{c}").alias(c) for c in raw_cols if c in spec.audit_columns]
@@ -134,7 +141,7 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
     stage(spec.name, "processed")
 
     wh.commit(spec.name, attempt, state.seq + 1, parts, lots)
-    return True
+    return rewritten
 
 
 def _references_resolved(wh: Warehouse, spec: TableSpec, dims: Mapping[str, DataFrame]) -> bool:

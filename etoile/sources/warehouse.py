@@ -50,6 +50,7 @@ LOG_SCHEMA = StructType([
     StructField("rows_rejected", LongType()),
     StructField("rows_loaded", LongType()),
     StructField("status", StringType()),
+    StructField("source_seq", LongType()),
 ])
 
 LOT_COLUMNS = ("lot_id", "recu_a", "rows_read", "rows_rejected", "rows_loaded", "status")
@@ -62,6 +63,7 @@ class TableState:
     seq: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     last_lot: str | None = None
+    source_seq: int | None = None
 
 
 def _missing_path(err: AnalysisException) -> bool:
@@ -106,9 +108,11 @@ class Warehouse:
                        F.max(F.when(F.col("kind") == "lot", F.col("lot_id"))).alias("last_lot")).first()
         if head is None or head["seq"] is None:
             return TableState()
+        source = log.filter((F.col("seq") == head["seq"]) & (F.col("kind") == "commit")).first()
         parts = (log.filter((F.col("seq") == head["seq"]) & (F.col("kind") == "part"))
                     .select("part", "path").collect())
-        return TableState(int(head["seq"]), {r["part"]: r["path"] for r in parts}, head["last_lot"])
+        return TableState(int(head["seq"]), {r["part"]: r["path"] for r in parts}, head["last_lot"],
+                          source["source_seq"] if source else None)
 
     def lots(self, table: str | None = None) -> DataFrame:
         """Per committed lot: table, lot, counts and status, from the newest record of the lot.
@@ -152,17 +156,26 @@ class Warehouse:
         return {p: f"{where}/{partition_col}={p}" for p in parts}
 
     def commit(self, table: str, attempt: str, seq: int, parts: dict[str, str],
-               lots: DataFrame) -> None:
-        """Make a run visible: write its commit record as one file."""
+               lots: DataFrame | None = None, source_seq: int | None = None) -> None:
+        """Make a run visible: write its commit record as one file.
+
+        ``lots`` lists the lots the run applied; a table derived from another
+        one records instead the ``source_seq`` of the commit it reflects.
+        """
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        head = [(seq, table, attempt, now, "commit", None, None, None, None, None, None, None, None)]
-        head += [(seq, table, attempt, now, "part", k, v, None, None, None, None, None, None)
+        head = [(seq, table, attempt, now, "commit", None, None, None, None, None, None, None, None,
+                 source_seq)]
+        head += [(seq, table, attempt, now, "part", k, v, None, None, None, None, None, None, None)
                  for k, v in sorted(parts.items())]
         meta = self.spark.createDataFrame(head, LOG_SCHEMA)
+        if lots is None:
+            meta.coalesce(1).write.mode("errorifexists").json(self.path("_log", table, f"attempt={attempt}"))
+            return
         lot_rows = lots.select(
             F.lit(seq).cast("long").alias("seq"), F.lit(table).alias("table_name"),
             F.lit(attempt).alias("attempt"), F.lit(now).cast("timestamp_ntz").alias("committed_at"),
             F.lit("lot").alias("kind"), F.lit(None).cast("string").alias("part"),
-            F.lit(None).cast("string").alias("path"), *LOT_COLUMNS)
+            F.lit(None).cast("string").alias("path"), *LOT_COLUMNS,
+            F.lit(None).cast("long").alias("source_seq"))
         (meta.unionByName(lot_rows).coalesce(1)
              .write.mode("errorifexists").json(self.path("_log", table, f"attempt={attempt}")))
