@@ -3,7 +3,7 @@
 Both are written with one partitioned write (``lot_id=<lot>`` folders), so the
 number of Spark jobs does not grow with the number of lots.  Values are
 written and read back verbatim: no trimming, NULL distinct from the empty
-string, embedded quotes doubled and line breaks kept.
+string (written as backslash-N), embedded quotes doubled and line breaks kept.
 """
 
 from __future__ import annotations
@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# NULL is written as \N, as PostgreSQL's COPY does, so that it stays distinct
+# from the empty string.
+NULL_MARK = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
+    "nullValue": NULL_MARK,
 }
 READ_OPTIONS = {
     "header": "true",
@@ -25,7 +29,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "nullValue": NULL_MARK,
     "mode": "FAILFAST",
 }
 
