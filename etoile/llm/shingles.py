@@ -8,16 +8,17 @@ sets of shingles is comparing sorted integer arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at once; bounds the memory of a task whatever the size of its batches.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -34,6 +35,21 @@ _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _PLACE = mix(np.arange(1001, 1001 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
+@cache
+def _slice_powers(base: int) -> np.ndarray:
+    found = np.full(SLICE_BYTES, base, np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of a base, modulo 2^64."""
+    found = _slice_powers(base)
+    while len(found) < n:  # a row longer than a slice
+        found = np.concatenate([found, found * found[-1] * np.uint64(base)])
+    return found[:n]
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Pieces of a string column: first row, bytes, and row offsets into the bytes (null: empty).
 
@@ -50,30 +66,33 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in the bytes; ``cuts`` marks bytes before which a word is cut as well."""
+    inside = ~_SPACE[data]
+    first = np.ones(len(data), bool)
+    first[1:] = ~inside[:-1]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    if cuts is not None:
+        first |= cuts
+    last = np.ones(len(data), bool)
+    last[:-1] = ~inside[1:] | first[1:]
+    return np.flatnonzero(inside & first), np.flatnonzero(inside & last) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end, A-Z lower-cased."""
+    # Prefix sums of byte * base^position give each span's polynomial hash as one difference.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and each row's offsets into them."""
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
-    edge = inside.copy()
-    edge[1:] &= ~inside[:-1]
-    row_starts = offsets[:-1][offsets[:-1] < len(data)]
-    edge[row_starts] = inside[row_starts]
-    starts = np.flatnonzero(edge)
-    closing = inside.copy()
-    closing[:-1] &= ~inside[1:] | edge[1:]
-    ends = np.flatnonzero(closing) + 1
-    # Prefix sums of byte * base^position give each word's polynomial hash as one difference.
-    powers = np.full(len(data), _BASE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * powers, out=sums[1:])
-    back = np.full(len(data), _INVERSE)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    starts, ends = word_bounds(data, offsets)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
