@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etoile.llm.blocks import block_groups, pair_blocks
 from etoile.llm.components import connected_components
 from etoile.llm.hyperminhash import BAND_WIDTH, BANDS, REGISTERS, band_keys, estimate, sketch
 from etoile.llm.shingles import shingle_sets
@@ -29,8 +30,6 @@ from etoile.llm.workspace import Workspace, keep_keys
 SIMILARITY_PERCENT = 75
 #: Pairs estimated below this are not confirmed: 3.7 standard errors under the threshold.
 LEAST_ESTIMATE = 0.75 - 3.7 * (0.75 * 0.25 / REGISTERS) ** 0.5
-#: Members of a bucket that are compared with each other in one go.
-BLOCK_MEMBERS = 1000
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,20 +108,7 @@ def _links_in_block(rows: list[dict]) -> Iterator[tuple[int, int]]:
 
 
 def _links_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by bucket and block pair; one block pair is held at a time."""
-    def blocks():
-        held, of = [], None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (at := (row["key"], row["low"], row["high"])) != of:
-                    if held:
-                        yield held
-                    held, of = [], at
-                held.append(row)
-        if held:
-            yield held
-
-    for rows in blocks():
+    for rows in block_groups(batches):
         if links := list(_links_in_block(rows)):
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
@@ -171,15 +157,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     others = work.store("others", grouped.where("set_id <> leader").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "band", "set_id", F.coalesce("component", "set_id").alias("component")))
-    open_buckets = others.groupBy("key").agg(
-        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"),
-        F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
-    blocks = (
-        others.join(open_buckets.select("key", "blocks"), "key").join(sets, "set_id")
-        .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")).drop("with", "blocks")
-        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+    open_buckets = others.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
+    blocks = pair_blocks(others.join(open_buckets.select("key"), "key", "left_semi"), "set_id", sets)
     more = work.store("more-links", blocks.mapInArrow(_links_in_buckets, "a long, b long"))
     if not more.isEmpty():
         groups = connected_components(work, groups.toDF("a", "b").union(more), "all-components")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etoile.llm.embedding_duplicates import near_duplicate_embeddings
 from etoile.llm.exact_duplicates import exact_duplicates
+from etoile.llm.language_id import identify_languages, train_language_model
 from etoile.llm.near_duplicates import near_duplicates
 from etoile.llm.packing import pack, token_pieces
+from etoile.llm.quality import score_quality, train_quality_model
+from etoile.llm.secrets import KINDS, scan_secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +25,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """The part of the corpus a document belongs to, for holding documents out of training."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near-duplicates."""
     return near_duplicates(spark, documents(spark, folder))
@@ -36,3 +45,42 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of a document with its place in a token sequence and a checksum of its ids."""
     pieces = token_pieces(documents(spark, folder), word_tokenizer())
     return pack(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+#: Texts scored below this count as low quality.
+GOOD_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from the labels outside fold 0 of 5."""
+    docs = documents(spark, folder)
+    model = train_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"), lambda c: fold(c, 5) != 0)
+    return score_quality(spark, docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and passages, learned from the documents outside fold 2 of 4."""
+    docs = documents(spark, folder)
+    model = train_language_model(spark, docs, lambda c: fold(c, 4) != 2)
+    return identify_languages(spark, docs, model).withColumn("held_out", fold("doc_id", 4) == 2)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts per pattern, a digest of the patterns' spans, and all spans."""
+    def listed(secrets: str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = scan_secrets(documents(spark, folder)).withColumn("base", F.filter("secrets", lambda s: s["kind"] != KINDS[-1]))
+    return found.select(
+        "doc_id",
+        *map(number, KINDS[:-1]),
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding with its number of near-duplicates and its group."""
+    return near_duplicate_embeddings(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
