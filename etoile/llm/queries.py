@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from etoile.llm.embedding_duplicates import near_duplicate_embeddings
 from etoile.llm.exact_duplicates import exact_duplicates
 from etoile.llm.language_id import identify_languages, train_language_model
+from etoile.llm.line_boilerplate import remove_boilerplate
 from etoile.llm.near_duplicates import near_duplicates
 from etoile.llm.packing import pack, token_pieces
 from etoile.llm.quality import score_quality, train_quality_model
 from etoile.llm.secrets import KINDS, scan_secrets
+from etoile.llm.segmentation import decode, encode_sampled
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding with its number of near-duplicates and its group."""
     return near_duplicate_embeddings(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that many sources share."""
+    return remove_boilerplate(spark, documents(spark, folder), site="source")
+
+
+def sampled_turn_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three different segmentations of every conversation turn, and whether each decodes to the turn's text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    turns = spark.read.parquet(f"{folder}/conversations.parquet")
+    return decode(encode_sampled(turns, ["conv_id", "turn"], model), model).select(
+        "conv_id", "turn", "sample", "ids", "log_probability", "inclusion",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import zstandard
@@ -106,3 +106,22 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         _scan, "doc_id long, secrets array<struct<kind string, start long, end long>>")
+
+
+def _redact(batches: Iterator[pa.RecordBatch], replacement: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text in batch["text"].to_pylist():
+            parts, at = [], 0
+            for start, end, _ in find_secrets(text or ""):
+                if start >= at:
+                    parts += [text[at:start], replacement]
+                at = max(at, end)
+            texts.append("".join([*parts, text[at:]]) if parts else text)
+        column = batch.schema.get_field_index("text")
+        yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
+
+
+def redact_secrets(documents: DataFrame, replacement: str = "[secret]") -> DataFrame:
+    """``documents`` with every secret in ``text`` replaced; findings that overlap are replaced as one."""
+    return documents.mapInArrow(partial(_redact, replacement=replacement), documents.schema)

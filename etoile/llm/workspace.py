@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from etoile.session import shared_folder
 
-#: Rows of keys that an executor may hold as a broadcast table (about 16 bytes each, hashed about 50).
-BROADCAST_ROWS = 4_000_000
+#: Rows of a narrow table that every executor may hold (some 50 bytes each).
+BROADCAST_ROWS = 1_000_000
 
 
 class Workspace:
@@ -30,13 +30,15 @@ class Workspace:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+def small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most BROADCAST_ROWS rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows whose ``on`` is among ``keys`` (a stored table of distinct values).
+    """The rows whose ``on`` is among ``keys``, a stored table.
 
-    Up to BROADCAST_ROWS keys go to every executor, so that wide rows need no
-    shuffle; beyond that Spark shuffles both sides.
+    Few keys go to every executor, so that wide rows need no shuffle; many make
+    Spark shuffle both sides.
     """
-    keys = keys.select(on)
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, on, "left_semi")
+    return rows.join(small(keys.select(on)), on, "left_semi")
