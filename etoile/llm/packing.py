@@ -29,7 +29,7 @@ SEPARATOR_ID = 0
 #: Pieces of one length that one task numbers.
 NUMBERED_AT_ONCE = 1_000_000
 #: Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = True

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at once; bounds the memory of a task whatever the size of its batches.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
