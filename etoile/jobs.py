@@ -4,8 +4,9 @@ The feeds are ``<folder>/<feed>.parquet`` (``dim_produits``, ``dim_clients``,
 ``dim_magasin``, ``dim_temps``, ``ventes``).  Jobs that report on the star
 first make sure it is loaded: the star lives in a warehouse under the
 session's shared checkpoint folder (``spark.checkpoint.dir``), one per input
-folder and violation setting, and is loaded once per application; a second
-call finds every lot committed and goes straight to the report.
+folder and violation setting.  A job that finds every landed file loaded goes
+straight to its report.  Set ``spark.etoile.warehouse`` to a folder of your own
+to keep the star between applications.
 """
 
 from __future__ import annotations
@@ -15,34 +16,49 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from etoile.model import CLIENTS, DIMENSIONS, PRODUITS, VENTES
+from etoile.model import CLIENTS, DIMENSIONS, LOCALISATION, PRODUITS, TEMPS, VENTES, TableSpec
 from etoile.plans import affinity, approx, audit, customers, planning, reports
-from etoile.plans.load import LoadStopped, Star, load_star, lot_report, pending_lots, read_star
+from etoile.plans.load import LoadStopped, Star, load_star, load_table, lot_report, lots_up_to, read_star
 from etoile.session import shared_folder
-from etoile.sources.feeds import feed_schema_check, read_parquet_feeds
+from etoile.sources.feeds import feed_schema_check, read_parquet_feeds, require_columns
 from etoile.sources.warehouse import Warehouse
 
-_LOADED: dict[str, Star] = {}
+#: Folder that holds the warehouses between applications; without it, the session's checkpoint folder does.
+WAREHOUSE_SETTING = "spark.etoile.warehouse"
+
+_LOADED: dict[str, tuple[list[str], Star]] = {}
 
 
 def _root(spark: SparkSession, sf_dir: str, name: str) -> str:
     digest = hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]
-    return f"{shared_folder(spark).rstrip('/')}/etoile/{digest}/{name}"
+    folder = spark.conf.get(WAREHOUSE_SETTING, None) or shared_folder(spark)
+    return f"{folder.rstrip('/')}/etoile/{digest}/{name}"
 
 
 def star_warehouse(spark: SparkSession, sf_dir: str, on_violation: str = "fail") -> Warehouse:
-    """The warehouse holding the star loaded from ``sf_dir``; loads it on first use."""
+    """The warehouse holding the star loaded from ``sf_dir``; loads what has landed since the last use."""
     wh = Warehouse(spark, _root(spark, sf_dir, f"star-{on_violation}"))
-    if wh.root not in _LOADED:
-        load_star(wh, read_parquet_feeds(spark, sf_dir), on_violation)
-        _LOADED[wh.root] = read_star(wh)
+    feeds = read_parquet_feeds(spark, sf_dir)
+    landed = sorted(f for feed in feeds.values() for f in feed.inputFiles())
+    if _LOADED.get(wh.root, (None,))[0] != landed:
+        load_star(wh, feeds, on_violation)
+        _LOADED[wh.root] = landed, read_star(wh)
     return wh
 
 
 def star(spark: SparkSession, sf_dir: str, on_violation: str = "fail") -> Star:
     """The stored star loaded from ``sf_dir`` with default settings."""
     wh = star_warehouse(spark, sf_dir, on_violation)
-    return _LOADED[wh.root]
+    return _LOADED[wh.root][1]
+
+
+def dimension(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+    """One stored dimension, loaded from its own feed alone."""
+    wh = Warehouse(spark, _root(spark, sf_dir, "star-fail"))
+    feeds = read_parquet_feeds(spark, sf_dir, (spec.feed,))
+    require_columns(feeds)
+    load_table(wh, spec, feeds[spec.feed])
+    return wh.read(spec.name, spec.schema)
 
 
 def _fresh_warehouse(spark: SparkSession, sf_dir: str, purpose: str) -> Warehouse:
@@ -67,19 +83,19 @@ def load_star_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir).produits
+    return dimension(spark, sf_dir, PRODUITS)
 
 
 def load_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir).clients
+    return dimension(spark, sf_dir, CLIENTS)
 
 
 def load_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir).localisation
+    return dimension(spark, sf_dir, LOCALISATION)
 
 
 def load_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return star(spark, sf_dir).temps
+    return dimension(spark, sf_dir, TEMPS)
 
 
 def load_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,7 +121,7 @@ def resume_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     feeds = read_parquet_feeds(spark, sf_dir)
     wh = _fresh_warehouse(spark, sf_dir, "resume")
     first_half = dict(feeds)
-    first_half[VENTES.feed] = pending_lots(feeds[VENTES.feed], None, middle_lot(feeds[VENTES.feed]))
+    first_half[VENTES.feed] = lots_up_to(feeds[VENTES.feed], middle_lot(feeds[VENTES.feed]))
     load_star(wh, first_half)
 
     def stop(table: str, stage: str) -> None:
@@ -173,11 +189,11 @@ def products_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.product_name_collisions(star(spark, sf_dir).produits)
+    return reports.product_name_collisions(dimension(spark, sf_dir, PRODUITS))
 
 
 def category_price_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.category_price_stats(star(spark, sf_dir).produits)
+    return reports.category_price_stats(dimension(spark, sf_dir, PRODUITS))
 
 
 # -- reports -------------------------------------------------------------------
@@ -241,7 +257,7 @@ seasonal_demand_forecast = _on_star(planning.seasonal_demand_forecast)
 
 
 def customer_age_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.customer_age_distribution(star(spark, sf_dir).clients)
+    return reports.customer_age_distribution(dimension(spark, sf_dir, CLIENTS))
 
 
 
@@ -252,7 +268,7 @@ def _stream_setup(spark: SparkSession, sf_dir: str, purpose: str):
 
     wh = _fresh_warehouse(spark, sf_dir, purpose)
     load_dimensions(wh, read_parquet_feeds(spark, sf_dir, tuple(s.feed for s in DIMENSIONS)))
-    return wh, sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet")
+    return wh, sales_stream(spark, f"{sf_dir}/{VENTES.feed}.parquet")
 
 
 def stream_sales_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -290,7 +306,7 @@ def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark, sf_dir, "stream-monitor")
     dims = {"temps": s.temps, "produits": s.produits, "clients": s.clients, "localisation": s.localisation}
     out = wh.path("monitor")
-    reject_monitor_stream(sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet"), dims, out,
+    reject_monitor_stream(sales_stream(spark, f"{sf_dir}/{VENTES.feed}.parquet"), dims, out,
                           wh.path("_checkpoints", "monitor"))
     return spark.read.parquet(out).select("lot_id", "reject_reason", "lignes", "part")
 
@@ -301,6 +317,6 @@ def stream_late_line_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     wh = _fresh_warehouse(spark, sf_dir, "stream-alerts")
     out = wh.path("alerts")
-    late_line_alerts_stream(sales_stream(spark, sf_dir, pattern=f"{VENTES.feed}.parquet"), out,
+    late_line_alerts_stream(sales_stream(spark, f"{sf_dir}/{VENTES.feed}.parquet"), out,
                             wh.path("_checkpoints", "alerts"))
     return spark.read.parquet(out)

@@ -16,10 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Version given to rows already stored: lower than any delivery stamp.
-STORED_VERSION = ""
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Per key, the row with the greatest ``version``; the version column is kept."""
     others = [c for c in rows.columns if c not in key]
@@ -29,8 +25,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Stored rows with the batch applied in ``version`` order; same columns as ``stored``."""
-    cols = stored.columns
-    old = stored.withColumn(version, F.lit(STORED_VERSION))
-    new = batch.select(*cols, version)
-    return latest_per_key(old.unionByName(new), key, version).select(*cols)
+    """Stored rows with the batch applied: per key, the row of the latest ``version`` on either side.
+
+    Both sides carry the version, so an older lot that arrives late replaces nothing newer.
+    """
+    return latest_per_key(stored.unionByName(batch), key, version)

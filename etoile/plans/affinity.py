@@ -9,10 +9,14 @@ how many baskets share them.
 
 from __future__ import annotations
 
+import uuid
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etoile.operators.baskets import BASKET_KEY, basket_items
+from etoile.session import shared_folder
 from etoile.plans.load import Star
 
 
@@ -43,9 +47,10 @@ def basket_product_pairs(star: Star, min_paniers: int = 20) -> DataFrame:
 def frequent_itemsets(star: Star, min_support: float = 0.01) -> DataFrame:
     """Every non-empty set of product categories held by at least ``min_support`` of baskets.
 
-    Baskets are reduced to their sets of frequent categories, identical sets
-    are counted once with their number of baskets, and each distinct set then
-    contributes to all of its subsets.
+    Baskets are reduced to their frequent categories, and identical baskets are
+    counted once.  Sets grow by one category at a time, and only sets that are
+    still frequent are extended, so a basket with many categories costs no more
+    than the frequent sets it holds.
     """
     cats = (star.ventes.select(*BASKET_KEY, "produit_id")
             .join(star.produits.select("produit_id", "categorie"), "produit_id")
@@ -53,15 +58,28 @@ def frequent_itemsets(star: Star, min_support: float = 0.01) -> DataFrame:
     total = star.ventes.select(*BASKET_KEY).distinct().agg(F.count(F.lit(1))).scalar()
     per_cat = cats.groupBy("categorie").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_cat.filter(F.col("n") / total >= min_support).select("categorie")
-    sets = (cats.join(frequent, "categorie", "left_semi")
-            .groupBy(*BASKET_KEY).agg(F.array_sort(F.collect_set("categorie")).alias("items"))
-            .groupBy("items").agg(F.count(F.lit(1)).alias("w")))
-    # Each non-empty subset of a set of n items is a bit mask between 1 and 2^n - 1.
-    masks = F.expr("sequence(1L, shiftleft(1L, size(items)) - 1)")
-    subsets = (sets.select("items", "w", F.explode(masks).alias("mask"))
-               .select(F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("categories"), "w"))
-    return (subsets.groupBy("categories").agg(F.sum("w").alias("paniers"))
-            .withColumn("support", F.col("paniers") / total)
-            .filter(F.col("support") >= min_support)
-            .select("categories", F.size("categories").cast("int").alias("taille"),
-                    "paniers", "support"))
+    folder = f"{shared_folder(star.ventes.sparkSession)}/itemsets-{uuid.uuid4().hex}"
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    baskets = stored("baskets", (
+        cats.join(frequent, "categorie", "left_semi")
+        .groupBy(*BASKET_KEY).agg(F.array_sort(F.collect_set("categorie")).alias("items"))
+        .groupBy("items").agg(F.count(F.lit(1)).alias("w"))))
+    held = baskets.select("items", "w", F.expr("cast(array() as array<string>)").alias("categories"))
+    found = None
+    for size in count(1):
+        # Categories are added in order, so every set is reached in one way.
+        larger = held.select("items", "w", F.explode(F.expr(
+            "transform(filter(items, x -> x > coalesce(try_element_at(categories, -1), '')), x -> concat(categories, array(x)))"
+        )).alias("categories"))
+        level = stored(f"size-{size}", (
+            larger.groupBy("categories").agg(F.sum("w").alias("paniers"))
+            .withColumn("support", F.col("paniers") / total).filter(F.col("support") >= min_support)))
+        found = level if found is None else found.unionByName(level)
+        if level.isEmpty():
+            break
+        held = stored(f"held-{size}", larger.join(level.select("categories"), "categories", "left_semi").select("items", "w", "categories"))
+    return found.select("categories", F.size("categories").cast("int").alias("taille"), "paniers", "support")

@@ -1,24 +1,27 @@
 """Validated, idempotent, resumable loads of the raw feeds into the star.
 
 One generic load serves all five tables, driven by their specification in
-:mod:`etoile.model`.  A run takes every lot newer than the table's last
-committed lot (and, if asked, not newer than ``up_to_lot``), and in a fixed
-number of Spark jobs, whatever the number of lots:
+:mod:`etoile.model`.  A run takes every lot that has not been committed yet, in
+whatever order lots arrive (and, if asked, none after ``up_to_lot``), and in a
+fixed number of Spark jobs, whatever the number of lots:
 
 1. cleans and tags the rows with their first failing reason, and writes that
    tagged batch to the warehouse, which cuts the lineage for what follows;
 2. summarises each lot: rows read, rejected and loaded, and its status;
 3. writes each lot's rejected raw rows to the rejected audit folder;
-4. upserts the accepted rows of the loaded lots: per key the latest lot wins,
-   which is what applying the lots one by one in lot order would leave; for the
-   sales fact only the months the lots touch are rewritten;
+4. upserts the accepted rows of the loaded lots: every stored row keeps the
+   lot it came from, and per key the latest lot wins, which is what applying
+   the lots one by one in lot order would leave; for the sales fact only the
+   months the lots touch are rewritten;
 5. writes each loaded lot's accepted clean rows to the processed audit folder;
 6. commits: one log record names the new data and the lots it applied.
 
 A run that stops before step 6 leaves nothing visible, and the next run
-starts again from the last committed lot, so a load can always be resumed or
-repeated.  Dimensions load before the sales, whose foreign keys are checked
-against the stored dimensions.
+starts again from the same lots, so a load can always be resumed or repeated.
+Dimensions load before the sales, whose foreign keys are checked against the
+stored dimensions.  When a code that sales were rejected for arrives later,
+their lots are evaluated again from the stored batches, and the months they
+touch are rebuilt from all stored batches.
 """
 
 from __future__ import annotations
@@ -28,13 +31,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from etoile.model import DIMENSIONS, TABLES, VENTES, TableSpec
 from etoile.operators import quality
 from etoile.operators.upsert import upsert
 from etoile.sources.feeds import require_columns
-from etoile.sources.sinks import write_empty_lot_csv, write_lots_csv
-from etoile.sources.warehouse import TableState, Warehouse
+from etoile.sources.sinks import write_empty_lots_csv, write_lots_csv
+from etoile.sources.warehouse import Warehouse
 
 PARTITION = "periode"
 
@@ -57,13 +61,19 @@ class Star:
     temps: DataFrame
 
 
-def pending_lots(raw: DataFrame, after: str | None, up_to: str | None) -> DataFrame:
-    """Rows of the lots after ``after`` and up to ``up_to`` (both optional); pushed to the scan."""
-    if after is not None:
-        raw = raw.filter(F.col("lot_id") > F.lit(after))
-    if up_to is not None:
-        raw = raw.filter(F.col("lot_id") <= F.lit(up_to))
-    return raw
+def lots_up_to(raw: DataFrame, up_to: str | None) -> DataFrame:
+    """Rows of the lots up to ``up_to`` (all without it); pushed to the scan."""
+    return raw if up_to is None else raw.filter(F.col("lot_id") <= F.lit(up_to))
+
+
+def pending_lots(wh: Warehouse, spec: TableSpec, raw: DataFrame, up_to: str | None = None) -> DataFrame | None:
+    """Rows of the lots not committed yet, or None; only the lot column is read to find them."""
+    raw = lots_up_to(raw, up_to)
+    committed = wh.lots(spec.name).select("lot_id")
+    first = raw.select("lot_id").distinct().join(committed, "lot_id", "left_anti").agg(F.min("lot_id")).first()[0]
+    if first is None:
+        return None
+    return raw.filter(F.col("lot_id") >= F.lit(first)).join(committed, "lot_id", "left_anti").select(raw.columns)
 
 
 def _typed(spec: TableSpec, df: DataFrame) -> DataFrame:
@@ -71,6 +81,25 @@ def _typed(spec: TableSpec, df: DataFrame) -> DataFrame:
                      "lot_id")
 
 
+def _stored_batches(wh: Warehouse, spec: TableSpec, kind: str = "") -> DataFrame:
+    """What committed runs kept of their batches, each lot from the run that holds it."""
+    base = wh.path("_work", f"{spec.name}{kind}")
+    batches = (wh.spark.read.option("basePath", base).option("mergeSchema", "true")
+               .parquet(*[f"{base}/attempt={a}" for a in wh.attempts(spec.name)])
+               .withColumn("attempt", F.col("attempt").cast("string")))
+    held = wh.lots(spec.name).select("attempt", "lot_id", "status")
+    return batches.join(held, ["attempt", "lot_id"])
+
+
+def _resolved_lots(wh: Warehouse, spec: TableSpec, dims: Mapping[str, DataFrame]) -> list[str]:
+    """Lots with a row rejected for an unknown code that now passes every reference check."""
+    if not spec.foreign_keys or not wh.attempts(spec.name):
+        return []
+    flagged = quality.with_reference_flags(_stored_batches(wh, spec, "_orphans"), spec, dims)
+    resolved = flagged.filter(F.least(*[F.col(f"_has_{fk.column}") for fk in spec.foreign_keys]))
+    return sorted(r["lot_id"] for r in resolved.select("lot_id").distinct().collect())
+
+
 def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str = "fail",
                dims: Mapping[str, DataFrame] | None = None, up_to_lot: str | None = None,
                on_stage: Callable[[str, str], None] | None = None) -> list[str] | None:
@@ -80,49 +109,63 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
     rewrote (``[""]`` for an unpartitioned table, ``[]`` when every lot failed).
     """
     spark = wh.spark
+    stage = on_stage or (lambda table, name: None)
+    batch = pending_lots(wh, spec, raw, up_to_lot)
+    resolved = _resolved_lots(wh, spec, dims or {})
+    again = spark.createDataFrame([(x,) for x in resolved], "lot_id string")
+    if resolved:
+        kept = _stored_batches(wh, spec).join(again, "lot_id", "left_semi")
+        kept = kept.select(*[F.col(f"{quality.RAW}.{c}").alias(c) for c in kept.schema[quality.RAW].dataType.names
+                             if c not in ("lot_id", "recu_a")], "lot_id", "recu_a")
+        batch = kept if batch is None else batch.unionByName(kept, allowMissingColumns=True)
+    if batch is None:
+        return None
     state = wh.state(spec.name)
     attempt = wh.new_attempt()
-    stage = on_stage or (lambda table, name: None)
-
-    after = state.last_lot
-    if after is not None and spec.foreign_keys and _references_resolved(wh, spec, dims or {}):
-        # Rows rejected earlier for unknown codes now find them: every lot is
-        # evaluated again against the current dimensions and the table rebuilt,
-        # exactly as if the dimensions had been complete from the start.
-        after, state = None, TableState(seq=state.seq)
 
     work = wh.path("_work", spec.name, f"attempt={attempt}")
-    batch = pending_lots(raw, after, up_to_lot)
     quality.tag(spec, batch, dims).write.mode("errorifexists").parquet(work)
     tagged = spark.read.parquet(work)
     lots_path = wh.path("_work", f"{spec.name}_lots", f"attempt={attempt}")
     quality.lot_summary(tagged, on_violation).write.mode("errorifexists").parquet(lots_path)
     lots = spark.read.parquet(lots_path)
-    if lots.isEmpty():
-        return None
+    if spec.foreign_keys:
+        (tagged.filter(F.col("always_reason").startswith("fk:")).select("lot_id", *[fk.column for fk in spec.foreign_keys])
+         .write.mode("errorifexists").parquet(wh.path("_work", f"{spec.name}_orphans", f"attempt={attempt}")))
     stage(spec.name, "tagged")
 
-    raw_cols = quality.raw_columns(spec, raw)
+    raw_cols = quality.raw_columns(spec, batch)
     rejected = quality.rejected_rows(tagged, on_violation).select(
         *[F.col(f"{quality.RAW}.{c}").alias(c) for c in raw_cols], "lot_id", "reject_reason")
     write_lots_csv(rejected, wh.audit_path("rejected", spec.name, attempt), lots)
     stage(spec.name, "rejected")
 
     accepted = _typed(spec, quality.accepted_rows(tagged, lots))
+    with_lot = StructType([*spec.schema.fields, StructField("lot_id", StringType())])
     parts = dict(state.parts)
     rewritten: list[str] = []
     if spec.partition is not None:
-        accepted_p = accepted.withColumn(PARTITION, spec.partition())
+        month = spec.partition()
+        changed = accepted
+        if resolved:
+            # A lot may now fail, so rows that it replaced earlier can come back: its months are rebuilt.
+            before = _stored_batches(wh, spec).filter("status = 'loaded' and reject_reason is null")
+            changed = accepted.union(_typed(spec, before.join(again, "lot_id", "left_semi")))
+            history = _typed(spec, before.join(lots, "lot_id", "left_anti"))
         # Months touched by the batch: bounded by the calendar, not by the data volume.
-        touched = sorted(r[0] for r in accepted_p.select(PARTITION).distinct().collect())
+        touched = sorted(r[0] for r in changed.select(month.alias(PARTITION)).distinct().collect())
         if touched:
-            stored = wh.read(spec.name, spec.schema, parts=touched, state=state)
-            merged = upsert(stored, accepted, spec.key, "lot_id").withColumn(PARTITION, spec.partition())
-            parts.update(wh.write_data(spec.name, attempt, merged, PARTITION, touched))
+            stored = history.filter(month.isin(touched)) if resolved else wh.read(spec.name, with_lot, parts=touched, state=state)
+            merged = upsert(stored, accepted, spec.key, "lot_id").withColumn(PARTITION, month)
+            written = wh.write_data(spec.name, attempt, merged, PARTITION, touched)
+            filled = set(touched)
+            if resolved:  # a month may have lost its only rows
+                filled = {r[0] for r in spark.read.parquet(wh.path(spec.name, f"attempt={attempt}")).select(
+                    F.col(PARTITION).cast("string")).distinct().collect()}
+            parts = {p: v for p, v in {**parts, **written}.items() if p not in touched or p in filled}
             rewritten = touched
     elif not accepted.isEmpty():
-        stored = wh.read(spec.name, spec.schema, state=state)
-        merged = upsert(stored, accepted, spec.key, "lot_id")
+        merged = upsert(wh.read(spec.name, with_lot, state=state), accepted, spec.key, "lot_id")
         parts = wh.write_data(spec.name, attempt, merged, None, [""])
         rewritten = [""]
     stage(spec.name, "merged")
@@ -135,27 +178,13 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
     processed_path = wh.audit_path("processed", spec.name, attempt)
     write_lots_csv(processed, processed_path, lots)
     # Lots that loaded with nothing accepted still get their (empty) processed file.
-    empty = lots.filter((F.col("status") == "loaded") & (F.col("rows_loaded") == 0)).select("lot_id")
-    for row in empty.collect():
-        write_empty_lot_csv(spark, processed_cols, processed_path, row["lot_id"])
+    write_empty_lots_csv(lots.filter((F.col("status") == "loaded") & (F.col("rows_loaded") == 0)), processed_cols, processed_path)
     stage(spec.name, "processed")
 
     wh.commit(spec.name, attempt, state.seq + 1, parts, lots)
     return rewritten
 
 
-def _references_resolved(wh: Warehouse, spec: TableSpec, dims: Mapping[str, DataFrame]) -> bool:
-    """True when a committed row rejected for an unknown code now passes every reference check."""
-    paths = [wh.path("_work", spec.name, f"attempt={a}") for a in wh.attempts(spec.name)]
-    if not paths:
-        return False
-    fk_rejected = (wh.spark.read.parquet(*paths)
-                   .filter(F.col("always_reason").startswith("fk:"))
-                   .select(*[fk.column for fk in spec.foreign_keys]))
-    flagged = quality.with_reference_flags(fk_rejected, spec, dims)
-    return not flagged.filter(F.least(*[F.col(f"_has_{fk.column}") for fk in spec.foreign_keys])).isEmpty()
-
-
 def read_star(wh: Warehouse) -> Star:
     """The committed star."""
     return Star(**{name: wh.read(name, spec.schema) for name, spec in TABLES.items()})
@@ -193,6 +222,6 @@ def replay_accepted(spark: SparkSession, spec: TableSpec, raw: DataFrame,
     This is the history a sequence of loads applies, used for change logs and
     point-in-time views.
     """
-    tagged = quality.tag(spec, pending_lots(raw, None, up_to_lot), dims)
+    tagged = quality.tag(spec, lots_up_to(raw, up_to_lot), dims)
     lots = quality.lot_summary(tagged, on_violation)
     return _typed(spec, quality.accepted_rows(tagged, lots))

@@ -43,7 +43,7 @@ def seasonal_demand_forecast(star: Star, horizon: int = 3) -> DataFrame:
 
     Each month is forecast as the mean units of the same calendar month in past
     years, scaled by the recent trend: the last twelve months' units over the
-    twelve before (kept between 0.5 and 2, and 1 without a full history).
+    twelve before (1 without a full history).
     """
     m = (fact_with(star, "produits", "temps")
          .groupBy("categorie", "magasin_id", "annee", "mois_num")
@@ -57,8 +57,7 @@ def seasonal_demand_forecast(star: Star, horizon: int = 3) -> DataFrame:
         F.sum(F.when((F.col("idx") <= last - 12) & (F.col("idx") > last - 24), F.col("unites")))
         .alias("prev12"))
     trend = F.when(F.col("prev12") > 0,
-                   F.least(F.lit(2.0), F.greatest(F.lit(0.5),
-                                                  F.coalesce("last12", F.lit(0)) / F.col("prev12"))))
+                   F.coalesce("last12", F.lit(0)) / F.col("prev12"))
     targets = (recent.withColumn("tendance", F.coalesce(trend, F.lit(1.0)))
                .select("categorie", "magasin_id", "tendance",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))

@@ -318,7 +318,7 @@ def top_products_per_month(star: Star, k: int = 10) -> DataFrame:
 
 
 def products_never_sold(star: Star) -> DataFrame:
-    return (star.produits.join(star.ventes.select("produit_id"), "produit_id", "left_anti")
+    return (star.produits.join(star.ventes.select("produit_id").distinct(), "produit_id", "left_anti")
             .select("produit_id", "designation", "categorie", "prix_ht"))
 
 

@@ -73,19 +73,16 @@ SCHEMA_CHECK = StructType([
     StructField("valide", BooleanType()),
 ])
 
-_LOT_COLUMNS = ("lot_id", "recu_a")
-
-
 def feed_schema_check(spark: SparkSession, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per feed: required columns it lacks, columns it has beyond them, and validity.
 
     Only column metadata is inspected; no data is read.  The delivery columns
-    ``lot_id`` and ``recu_a`` are part of every feed and are not listed as extras.
+    ``lot_id`` and ``recu_a`` count as columns beyond the required ones.
     """
     rows = []
     for name, df in sorted(feeds.items()):
         spec = FEEDS[name]
         missing = missing_columns(spec, df)
-        extra = [c for c in df.columns if c not in spec.raw_columns and c not in _LOT_COLUMNS]
+        extra = [c for c in df.columns if c not in spec.raw_columns]
         rows.append((name, missing, extra, not missing))
     return spark.createDataFrame(rows, SCHEMA_CHECK)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # NULL is written as \N, as PostgreSQL's COPY does, so that it stays distinct
-# from the empty string.
+# from the empty string.  Text that starts with a backslash gets a second one.
 NULL_MARK = "\\N"
 
 CSV_OPTIONS = {
@@ -34,6 +34,18 @@ READ_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != "lot_id"]
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df)})
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in _texts(df)})
+
+
 def write_lots_csv(df: DataFrame, path: str, lot_rows: DataFrame,
                    rows_per_file: int = 1_000_000) -> None:
     """Write rows as one headed CSV folder per lot under ``path``.
@@ -49,18 +61,17 @@ def write_lots_csv(df: DataFrame, path: str, lot_rows: DataFrame,
         "lot_id", F.greatest(F.lit(1), F.ceil(F.col("rows_read") / rows_per_file)).alias("_splits"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [c for c in df.columns if c != "lot_id"]
-    keyed = (df.join(F.broadcast(splits), "lot_id")
+    keyed = (df.join(splits, "lot_id")
                .withColumn("_split", F.pmod(F.xxhash64(*cols), F.col("_splits")))
                .drop("_splits"))
-    (keyed.repartition(parts, "lot_id", "_split").drop("_split")
+    (_marked(keyed.repartition(parts, "lot_id", "_split").drop("_split"))
           .write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("lot_id").csv(path))
 
 
-def write_empty_lot_csv(spark: SparkSession, columns: list[str], path: str, lot_id: str) -> None:
-    """A header-only CSV folder for a lot that loaded with no accepted row."""
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    (spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists")
-          .options(**CSV_OPTIONS).csv(f"{path}/lot_id={lot_id}"))
+def write_empty_lots_csv(lots: DataFrame, columns: list[str], path: str) -> None:
+    """A header-only CSV folder for each of ``lots``, which loaded with no accepted row."""
+    (lots.select("lot_id", F.lit(",".join(columns)).alias("value"))
+     .write.mode("append").partitionBy("lot_id").text(path))
 
 
 def read_lots_csv(spark: SparkSession, paths: list[str], schema: StructType,
@@ -75,4 +86,4 @@ def read_lots_csv(spark: SparkSession, paths: list[str], schema: StructType,
     reader = spark.read.schema(schema).options(**READ_OPTIONS)
     if base_path:
         reader = reader.option("basePath", base_path)
-    return reader.csv(paths)
+    return _unmarked(reader.csv(paths))

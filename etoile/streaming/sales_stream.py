@@ -1,10 +1,10 @@
 """Structured Streaming over the sales feed: lots are ingested as they land.
 
-The sales feed is read as a file stream from its landing folder; each file
-holds whole lots, delivered in lot order.  Stateful work goes through
+The sales feed is read as a file stream from its landing folder, in whatever
+order its lots arrive.  Stateful work goes through
 ``foreachBatch`` into the same resumable load as the batch jobs: a micro-batch
 replayed after a failure finds its lots already committed and does nothing,
-so every lot is applied exactly once, in order.  The stream's own checkpoint
+so every lot is applied exactly once.  The stream's own checkpoint
 records which files it has read.
 
 Jobs run with an ``availableNow`` trigger: they take every file that has
@@ -29,14 +29,20 @@ from etoile.sources.warehouse import Warehouse
 MONTHLY = "ca_mensuel_magasin"
 
 
-def sales_stream(spark: SparkSession, folder: str, pattern: str = "ventes*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
-    """The sales files landing in ``folder`` as a stream, oldest file first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The sales feed at ``path`` (a file, or a folder where files land) as a stream.
+
+    A micro-batch takes all files that have landed, so that the lots of one delivery
+    may be spread over its files.  Limit the files only where each holds whole lots.
+    """
+    landed = spark.read.parquet(path)
+    reader = spark.readStream.schema(landed.schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if any(f.endswith(f"/{name}") for f in landed.inputFiles()):  # a stream reads folders, so a single file is picked from its own
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
@@ -144,7 +150,7 @@ def on_time_sales_stream(wh: Warehouse, stream: DataFrame, checkpoint: str, days
     def apply(batch: DataFrame, epoch_id: int) -> None:
         late = too_late(days=days)
         (batch.groupBy("lot_id").agg(F.count(F.when(late, 1)).alias("lignes_tardives"))
-              .write.mode("ignore").parquet(f"{drops}/epoch={epoch_id}"))
+              .write.mode("overwrite").parquet(f"{drops}/epoch={epoch_id}"))
         load_table(wh, VENTES, batch.filter(~late), "fail", _dims(wh))
 
     return _run(stream, apply, checkpoint, "on_time_sales")
@@ -166,7 +172,7 @@ def reject_monitor_stream(stream: DataFrame, dims: Mapping[str, DataFrame], out:
                .groupBy("lot_id", "reject_reason").agg(F.count(F.lit(1)).alias("lignes"))
                .join(per_lot, "lot_id")
                .select("lot_id", "reject_reason", "lignes", (F.col("lignes") / F.col("_lines")).alias("part"))
-               .write.mode("ignore").parquet(f"{out}/epoch={epoch_id}"))
+               .write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}"))
 
     return _run(stream, apply, checkpoint, "reject_monitor")
 
