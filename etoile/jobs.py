@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from etoile.model import CLIENTS, DIMENSIONS, LOCALISATION, PRODUITS, TEMPS, VENTES, TableSpec
+from etoile.model import CLIENTS, DIMENSIONS, LOCALISATION, PRODUITS, TABLES, TEMPS, VENTES, TableSpec
 from etoile.plans import affinity, approx, audit, customers, planning, reports
-from etoile.plans.load import LoadStopped, Star, load_star, load_table, lot_report, lots_up_to, read_star
+from etoile.plans.deliveries import delivery_rejects, load_deliveries
+from etoile.plans.load import LoadStopped, Star, load_star, load_table, lot_report, lots_up_to, read_star, replay_accepted
 from etoile.session import shared_folder
 from etoile.sources.feeds import feed_schema_check, read_parquet_feeds, require_columns
 from etoile.sources.warehouse import Warehouse
@@ -136,6 +139,43 @@ def resume_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_star(wh).ventes
 
 
+def nightly_star_run(spark: SparkSession, sf_dir: str, first_night: str = "20250630235959") -> DataFrame:
+    """Two nightly runs on one stored star; per table, the lots each handled and the rows stored at the end.
+
+    The first night sees the lots up to ``first_night``, the second sees all of them.
+    """
+    feeds = read_parquet_feeds(spark, sf_dir)
+    root = _fresh_warehouse(spark, sf_dir, "nightly").root
+    load_star(Warehouse(spark, root), feeds, up_to_lot=first_night)
+    wh = Warehouse(spark, root)
+    load_star(wh, feeds)
+    lots = wh.lots().groupBy("table_name").agg(
+        F.count(F.when(F.col("lot_id") <= first_night, 1)).alias("lots_avant"),
+        F.count(F.when(F.col("lot_id") > first_night, 1)).alias("lots_ajoutes"))
+    rows = reduce(DataFrame.union, [wh.read(name, spec.schema).agg(F.lit(name).alias("table_name"), F.count("*").alias("lignes"))
+                                    for name, spec in TABLES.items()])
+    return rows.join(lots, "table_name", "left").select(
+        "table_name", F.coalesce("lots_avant", F.lit(0)).alias("lots_avant"), F.coalesce("lots_ajoutes", F.lit(0)).alias("lots_ajoutes"), "lignes")
+
+
+def _csv_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """The warehouse of the sales delivered as CSV files, with every file of ``livraisons_csv`` loaded."""
+    dims = {spec.name: dimension(spark, sf_dir, spec) for spec in DIMENSIONS}
+    wh = Warehouse(spark, _root(spark, sf_dir, "csv-deliveries"))
+    load_deliveries(wh, spark.read.parquet(f"{sf_dir}/livraisons_csv.parquet"), dims)
+    return wh
+
+
+def load_csv_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sales that franchise stores deliver as CSV files, loaded file by file into their own sales table."""
+    return _csv_warehouse(spark, sf_dir).read(VENTES.name, VENTES.schema)
+
+
+def csv_delivery_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record of the CSV deliveries that was set aside, as delivered, with the reason."""
+    return delivery_rejects(_csv_warehouse(spark, sf_dir))
+
+
 def raw_feed_schema_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed_schema_check(spark, read_parquet_feeds(spark, sf_dir))
 
@@ -188,6 +228,11 @@ def products_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.products_as_of(spark, raw, middle_lot(raw))
 
 
+def discount_by_category_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.discount_by_category_month(
+        star(spark, sf_dir), replay_accepted(spark, PRODUITS, _feed(spark, sf_dir, PRODUITS.feed)))
+
+
 def product_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.product_name_collisions(dimension(spark, sf_dir, PRODUITS))
 

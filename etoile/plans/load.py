@@ -81,7 +81,7 @@ def _typed(spec: TableSpec, df: DataFrame) -> DataFrame:
                      "lot_id")
 
 
-def _stored_batches(wh: Warehouse, spec: TableSpec, kind: str = "") -> DataFrame:
+def stored_batches(wh: Warehouse, spec: TableSpec, kind: str = "") -> DataFrame:
     """What committed runs kept of their batches, each lot from the run that holds it."""
     base = wh.path("_work", f"{spec.name}{kind}")
     batches = (wh.spark.read.option("basePath", base).option("mergeSchema", "true")
@@ -95,7 +95,7 @@ def _resolved_lots(wh: Warehouse, spec: TableSpec, dims: Mapping[str, DataFrame]
     """Lots with a row rejected for an unknown code that now passes every reference check."""
     if not spec.foreign_keys or not wh.attempts(spec.name):
         return []
-    flagged = quality.with_reference_flags(_stored_batches(wh, spec, "_orphans"), spec, dims)
+    flagged = quality.with_reference_flags(stored_batches(wh, spec, "_orphans"), spec, dims)
     resolved = flagged.filter(F.least(*[F.col(f"_has_{fk.column}") for fk in spec.foreign_keys]))
     return sorted(r["lot_id"] for r in resolved.select("lot_id").distinct().collect())
 
@@ -114,7 +114,7 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
     resolved = _resolved_lots(wh, spec, dims or {})
     again = spark.createDataFrame([(x,) for x in resolved], "lot_id string")
     if resolved:
-        kept = _stored_batches(wh, spec).join(again, "lot_id", "left_semi")
+        kept = stored_batches(wh, spec).join(again, "lot_id", "left_semi")
         kept = kept.select(*[F.col(f"{quality.RAW}.{c}").alias(c) for c in kept.schema[quality.RAW].dataType.names
                              if c not in ("lot_id", "recu_a")], "lot_id", "recu_a")
         batch = kept if batch is None else batch.unionByName(kept, allowMissingColumns=True)
@@ -149,7 +149,7 @@ def load_table(wh: Warehouse, spec: TableSpec, raw: DataFrame, on_violation: str
         changed = accepted
         if resolved:
             # A lot may now fail, so rows that it replaced earlier can come back: its months are rebuilt.
-            before = _stored_batches(wh, spec).filter("status = 'loaded' and reject_reason is null")
+            before = stored_batches(wh, spec).filter("status = 'loaded' and reject_reason is null")
             changed = accepted.union(_typed(spec, before.join(again, "lot_id", "left_semi")))
             history = _typed(spec, before.join(lots, "lot_id", "left_anti"))
         # Months touched by the batch: bounded by the calendar, not by the data volume.

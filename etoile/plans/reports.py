@@ -353,3 +353,27 @@ def revenue_by_customer_segment(star: Star) -> DataFrame:
     return (b.groupBy("categorie_client", age_band("age").alias("tranche_age"))
             .agg(F.sum("valeur").alias(CA), F.count_distinct("client_id").alias("clients"),
                  F.count(F.lit(1)).alias("paniers")))
+
+
+def discount_by_category_month(star: Star, prices: DataFrame) -> DataFrame:
+    """Amounts paid against the list price in force on each sale's date, per category and month.
+
+    ``prices`` lists every delivered (produit_id, lot_id, prix_ht); a price holds from its lot until
+    the product's next one, the first also for earlier sales.
+    """
+    of_product = Window.partitionBy("produit_id").orderBy("lot_id")
+    prices = prices.select(
+        "produit_id", "prix_ht", F.when(F.lag("lot_id").over(of_product).isNull(), "").otherwise(F.col("lot_id")).alias("since"),
+        F.lead("lot_id").over(of_product).alias("until"))
+    sold = (star.ventes.groupBy("produit_id", "date_id").agg(F.sum("montant").alias("montant"), F.sum("quantite").alias("unites"))
+            .withColumn("stamp", F.concat(F.date_format("date_id", "yyyyMMdd"), F.lit("235959"))))
+    in_force = (F.col("since") <= F.col("stamp")) & (F.col("until").isNull() | (F.col("until") > F.col("stamp")))
+    listed = F.sum(F.col("unites").cast("decimal(19,0)") * F.col("prix_ht")).cast("decimal(38,4)")
+    return (
+        sold.join(prices, "produit_id").where(in_force)
+        .join(star.produits.select("produit_id", "categorie"), "produit_id")
+        .join(star.temps.select("date_id", "annee", "mois_num"), "date_id")
+        .groupBy("categorie", "annee", "mois_num")
+        .agg(F.sum("montant").cast("decimal(22,2)").alias("montant_total"), listed.alias("valeur_tarif"))
+        .withColumn("remise", (F.col("valeur_tarif") - F.col("montant_total")).cast("decimal(38,4)"))
+        .withColumn("taux_remise", F.when(F.col("valeur_tarif") != 0, F.col("remise").cast("double") / F.col("valeur_tarif").cast("double"))))

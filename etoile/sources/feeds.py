@@ -2,8 +2,8 @@
 
 A feed is a table of text columns plus ``lot_id`` (the delivery stamp
 ``yyyyMMddHHmmss``, whose text order is time order) and ``recu_a`` (the same
-instant as a timestamp).  Feeds arrive either as Parquet or as headed CSV
-files; a CSV delivery is one lot, stamped by the caller.
+instant as a timestamp).  Sales may also be delivered as CSV files, see
+:mod:`etoile.sources.csv_files`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from etoile.model import FEEDS, TableSpec
@@ -27,30 +26,6 @@ def read_parquet_feeds(spark: SparkSession, folder: str,
     return {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names}
 
 
-def read_csv_feed(spark: SparkSession, path: str, lot_id: str) -> DataFrame:
-    """One headed, comma-separated delivery, every value kept as text, stamped as one lot.
-
-    Columns bind by header name, so their order in the file is free.  A line
-    with too many or too few fields cannot be trusted column by column and
-    comes out with all business columns NULL, so the load rejects it.
-    """
-    header = spark.read.option("header", "true").csv(path).columns
-    schema = StructType([StructField(c, StringType()) for c in header]
-                        + [StructField("_corrupt_record", StringType())])
-    df = (spark.read.schema(schema)
-          .option("header", "true").option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("escape", '"').option("multiLine", "true")
-          .option("nullValue", None).option("emptyValue", "")
-          .csv(path))
-    # Keep the full-width rows before projecting: pruning would empty the corrupt column.
-    df = df.persist()
-    bad = F.col("_corrupt_record").isNotNull()
-    cols = [F.when(~bad, F.col(c)).alias(c) for c in header]
-    stamp = F.to_timestamp(F.lit(lot_id), "yyyyMMddHHmmss").cast("timestamp_ntz")
-    return df.select(*cols, F.lit(lot_id).alias("lot_id"), stamp.alias("recu_a"))
-
-
 def missing_columns(spec: TableSpec, df: DataFrame) -> list[str]:
     """Required raw columns absent from a feed; names are case-sensitive."""
     present = set(df.columns)
