@@ -21,6 +21,8 @@ from etoile.llm.shingles import text_slices
 
 #: Documents per language that a model is fitted on; taken in the order of a hash of doc_id.
 SAMPLE_DOCUMENTS = 1500
+#: Shares of a language that are ranked apart before the whole, so that no task sorts all of a frequent one.
+RANKED_SHARES = 64
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH_PENALTY = 15.0
 #: A script is a candidate for a language if this share of the language's words is written in it.
@@ -167,9 +169,11 @@ def _identify(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBat
 def train_language_model(spark: SparkSession, documents: DataFrame, usable: Callable[[str], Column]) -> LanguageModel | None:
     """Fit on at most SAMPLE_DOCUMENTS documents of each value of ``lang`` whose doc_id is ``usable``; None without any."""
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & usable("doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ).where(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id")
+    chosen = known.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(RANKED_SHARES)).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    chosen = chosen.select("doc_id")
     counted = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
                .groupBy("lang").applyInArrow(_count, "lang string, counts binary, scripts array<double>").collect())
     if not counted:
