@@ -33,7 +33,8 @@ SURROUNDINGS = 80
 #: Compressed bytes per character from which a candidate counts as random; strings without any known part take one.
 NOVEL_SHARE = 0.85
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % NOVEL_LENGTH)
+# An equals sign belongs to a candidate only as padding at its end; elsewhere it parts a name from its value.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % NOVEL_LENGTH)
 _SENSITIVE = re.compile(
     r"(?<![a-z])(auth|authorization|bearer|credentials?|key|passphrase|password|passwd|private|pwd|secret|session|signature|token)(?![a-z])",
     re.ASCII | re.IGNORECASE)
