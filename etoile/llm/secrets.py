@@ -35,9 +35,11 @@ NOVEL_SHARE = 0.85
 
 # An equals sign belongs to a candidate only as padding at its end; elsewhere it parts a name from its value.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % NOVEL_LENGTH)
+# Where a word starts or ends: beside anything but a letter, and at the capitals of secretKey and AWSSecret.
+_EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
 _SENSITIVE = re.compile(
-    r"(?<![a-z])(auth|authorization|bearer|credentials?|key|passphrase|password|passwd|private|pwd|secret|session|signature|token)(?![a-z])",
-    re.ASCII | re.IGNORECASE)
+    _EDGE + r"(?i:auth|authorization|bearer|credentials?|key|passphrase|password|passwd|private|pwd|secret|session|signature|token)" + _EDGE,
+    re.ASCII)
 
 #: Identifiers that often stand next to sensitive words in code and configuration without being secret.
 IDENTIFIERS = """
