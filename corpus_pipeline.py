@@ -10,24 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etoile.llm.exact_duplicates import exact_duplicates
-from etoile.llm.language_id import UNKNOWN, identify_languages, train_language_model
+from etoile.llm.language_id import fill_languages, has_letter, train_language_model
 from etoile.llm.near_duplicates import near_duplicates
 from etoile.llm.packing import pack, token_pieces
 from etoile.llm.queries import word_tokenizer
 from etoile.llm.secrets import redact_secrets
-from etoile.llm.workspace import Workspace, keep_keys, small
+from etoile.llm.workspace import Workspace, small
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no language (null or without letters); fill in ``lang`` where it is missing."""
-    work = Workspace(spark, "languages")
-    found = work.store("found", identify_languages(spark, docs, train_language_model(
-        spark, docs, lambda doc_id: F.lit(True))).select("doc_id", "lang_pred"))
-    rejected = work.store("rejected", found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct())
-    unlabelled = work.store("unlabelled", docs.where("lang is null and doc_id is not null").select("doc_id").distinct())
-    missing = work.store("missing", keep_keys(found, unlabelled, "doc_id").groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred")))
-    return (docs.join(small(rejected), "doc_id", "left_anti").join(small(missing), "doc_id", "left")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    """Drop texts that are null or have no letter; fill in ``lang`` where it is missing and any document has one."""
+    written = docs.where(has_letter(F.col("text")))
+    return fill_languages(spark, written, train_language_model(spark, written, lambda doc_id: F.lit(True)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

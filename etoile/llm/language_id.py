@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,28 +145,45 @@ class LanguageModel:
         return row[first], starts[first], ends[last], labels[first], np.add.reduceat(ends - starts, first)
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    model = model.value
+def _judge(texts: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, pa.Array, pa.Array, pa.Array]]:
+    """Slice by slice of a text column: first row, number of rows, and the rows' languages, scores and spans."""
     langs = pa.array(model.langs, pa.string())
+    for at, data, offsets in text_slices(texts):
+        n = len(offsets) - 1
+        row, start, end, lang, size = model.spans(data, offsets)
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        origin = characters[offsets[:-1]][row]
+        share = np.bincount(row * len(langs) + lang, size, n * len(langs)).reshape(n, -1)
+        letters = share.sum(1)
+        spans = pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32()),
+            pa.StructArray.from_arrays(
+                [pa.array(characters[start] - origin), pa.array(characters[end] - origin), langs.take(pa.array(lang))],
+                ["start", "end", "lang"]))
+        yield at, n, langs.take(pa.array(share.argmax(1))), pa.array(share.max(1) / np.maximum(letters, 1)), spans
+
+
+def _identify(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, data, offsets in text_slices(batch["text"]):
-            n = len(offsets) - 1
-            row, start, end, lang, size = model.spans(data, offsets)
-            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            origin = characters[offsets[:-1]][row]
-            share = np.bincount(row * len(langs) + lang, size, n * len(langs)).reshape(n, -1)
-            letters = share.sum(1)
-            spans = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32()),
-                pa.StructArray.from_arrays(
-                    [pa.array(characters[start] - origin), pa.array(characters[end] - origin), langs.take(pa.array(lang))],
-                    ["start", "end", "lang"]))
+        for at, n, *found in _judge(batch["text"], model.value):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(at, n), batch["has_letter"].slice(at, n), langs.take(pa.array(share.argmax(1))),
-                 pa.array(share.max(1) / np.maximum(letters, 1)), spans],
+                [batch["doc_id"].slice(at, n), batch["has_letter"].slice(at, n), *found],
                 ["doc_id", "has_letter", "lang_pred", "score", "spans"])
 
 
+def _fill(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.schema.get_field_index("lang")
+        for at, n, lang, _, _ in _judge(batch["text"], model.value):
+            rows = batch.slice(at, n)
+            yield rows.set_column(column, batch.schema.field(column), pc.coalesce(rows["lang"], lang))
+
+
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def train_language_model(spark: SparkSession, documents: DataFrame, usable: Callable[[str], Column]) -> LanguageModel | None:
     """Fit on at most SAMPLE_DOCUMENTS documents of each value of ``lang`` whose doc_id is ``usable``; None without any."""
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & usable("doc_id"))
@@ -191,7 +209,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
     A text that is null or has no letter, or any text without a model, is ``und`` with
     score 0 and no spans.  Every row gets a result; other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text", has_letter(F.col("text")).alias("has_letter"))
     spans = "array<struct<start long, end long, lang string>>"
     if model is None:
         return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.expr(f"cast(array() as {spans})").alias("spans"))
@@ -201,3 +219,13 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
         "doc_id", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
         F.when(F.col("has_letter"), F.col("spans")).otherwise(F.expr(f"cast(array() as {spans})")).alias("spans"))
+
+
+def fill_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``documents`` with the language of each text in ``lang`` where that is null; without a model it stays null.
+
+    Each row is decided by its own text, whether or not its doc_id is null or repeats.
+    """
+    if model is None:
+        return documents
+    return documents.mapInArrow(partial(_fill, model=spark.sparkContext.broadcast(model)), documents.schema)
