@@ -34,8 +34,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = Workspace(spark, "near-copies").store("dropped", near_duplicates(spark, docs).where("not kept").select("doc_id"))
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    copies = Workspace(spark, "near-copies").store("dropped", near_duplicates(spark, docs).where("not kept").select("doc_id", "text_hash"))
+    return docs.withColumn("text_hash", F.xxhash64("text")).join(small(copies), ["doc_id", "text_hash"], "left_anti").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

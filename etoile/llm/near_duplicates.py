@@ -1,7 +1,7 @@
 """Near-duplicate documents by HyperMinHash sketches of their five-word shingles.
 
 1. Each document's shingle set becomes a digest and the band keys of its sketch.
-   Documents with equal sets are one from here on, named by their smallest id.
+   Documents with equal sets are one from here on, numbered as a set.
 2. Documents that share a band key form a bucket.  Each is paired with the
    bucket's smallest id only, so that a bucket of any size gives few pairs.
 3. A pair whose estimated similarity is far below the threshold is dropped; for
@@ -24,7 +24,7 @@ from etoile.llm.blocks import block_groups, pair_blocks
 from etoile.llm.components import connected_components
 from etoile.llm.hyperminhash import BAND_WIDTH, BANDS, REGISTERS, band_keys, estimate, sketch
 from etoile.llm.shingles import shingle_sets
-from etoile.llm.workspace import Workspace, keep_keys
+from etoile.llm.workspace import Workspace, small
 
 #: Documents are linked when they share this many hundredths of their shingles.
 SIMILARITY_PERCENT = 75
@@ -42,16 +42,16 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 minima.append(sketch([hashes])[0])
         keys = iter(band_keys(np.array(minima, np.uint16).reshape(-1, REGISTERS)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+            [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array([next(keys) if n else None for n in sizes], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"])
+            ["doc_id", "text_hash", "n_shingles", "digest", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = list(shingle_sets(batch["text"]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(x) for x in found], pa.int64()),
+            [batch["set_id"], pa.array([len(x) for x in found], pa.int64()),
              pa.array([x.tobytes() for x in sketch(found)], pa.binary()),
              pa.array([x.tobytes() for x in found], pa.binary())],
             ["set_id", "size", "registers", "shingles"])
@@ -121,33 +121,39 @@ def _pairs_with(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept.
+    """Groups of near-duplicate documents: doc_id, text_hash, n_shingles, component_id, kept.
 
     ``documents`` has doc_id (long) and text; other columns are ignored.
     Documents are linked when their sets of five-word shingles have a Jaccard
     similarity of at least 0.75; component_id is the smallest doc_id that links
     lead to, and the document with that id is kept.  A text shorter than five
     words counts as one shingle; an empty, blank or null text is linked with
-    nothing.  Rows that repeat a doc_id each get a result.  A row without doc_id
-    is linked with nothing: its component_id is null and it is kept.
+    nothing.  A row without doc_id is linked with nothing: its component_id is
+    null and it is kept.
+
+    Every row gets a result.  Rows that repeat a doc_id are told apart by their
+    texts, which text_hash (Spark's xxhash64) names: each belongs to the group of
+    its own text, and if several in a group have its smallest doc_id, the one with
+    the smallest text_hash is kept.  Rows equal in both count as one document.
     """
     work = Workspace(spark, "near-duplicates")
-    prints = work.store("fingerprints", documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    prints = work.store("fingerprints", texts.mapInArrow(
+        _fingerprints, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>"))
 
-    named = prints.where("digest is not null and doc_id is not null")
-    classes = work.store("classes", named.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+    named = prints.where("digest is not null and doc_id is not null").withColumn("row", F.struct("doc_id", "text_hash"))
+    classes = work.store("classes", (
+        named.groupBy("digest").agg(F.min("row").alias("first")).withColumn("set_id", F.monotonically_increasing_id())))
     members = work.store("members", (
-        named.join(classes, [named["digest"] == classes["digest"], named["doc_id"] == classes["set_id"]], "left_semi")
-        .select(F.col("doc_id").alias("set_id"), F.posexplode("bands").alias("band", "key"))))
+        named.join(classes, "digest").where("row = first")
+        .select("set_id", F.posexplode("bands").alias("band", "key"))))
     buckets = members.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader <> last")
     grouped = work.store("grouped", members.join(buckets.select("key", "leader"), "key"))
 
-    involved = work.store("involved", grouped.select("set_id").distinct())
-    sets = work.store("sets", keep_keys(
-        documents.select(F.col("doc_id").cast("long").alias("set_id"), "text"), involved, "set_id")
-        .withColumnRenamed("set_id", "doc_id")
-        .mapInArrow(_sets, "set_id long, size long, registers binary, shingles binary"))
+    involved = work.store("involved", (
+        classes.join(grouped.select("set_id").distinct(), "set_id").select("first.doc_id", "first.text_hash", "set_id")))
+    sets = work.store("sets", texts.join(small(involved), ["doc_id", "text_hash"]).select("set_id", "text").mapInArrow(
+        _sets, "set_id long, size long, registers binary, shingles binary"))
 
     pairs = grouped.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
     plausible = _pairs_with(pairs, sets, ["size", "registers"]).mapInArrow(_plausible, "a long, b long")
@@ -163,8 +169,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     if not more.isEmpty():
         groups = connected_components(work, groups.toDF("a", "b").union(more), "all-components")
 
+    groups = groups.withColumnRenamed("node", "set_id")
+    keepers = work.store("keepers", classes.join(groups, "set_id").groupBy("component").agg(F.min("first").alias("keeper")))
     return (
-        prints.join(classes, "digest", "left").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component_id", F.coalesce("component", F.when(F.col("doc_id").isNotNull(), F.coalesce("set_id", "doc_id"))))
-        .select("doc_id", "n_shingles", "component_id",
-                F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+        prints.join(classes, "digest", "left").join(groups.join(small(keepers), "component").drop("component"), "set_id", "left")
+        .withColumn("row", F.struct("doc_id", "text_hash"))
+        .withColumn("keeper", F.when(F.col("doc_id").isNotNull(), F.coalesce("keeper", "first", "row")))
+        .select("doc_id", "text_hash", "n_shingles", F.col("keeper.doc_id").alias("component_id"),
+                F.coalesce(F.col("row") == F.col("keeper"), F.lit(True)).alias("kept")))

@@ -34,7 +34,7 @@ def fold(doc_id: str, folds: int) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near-duplicates."""
-    return near_duplicates(spark, documents(spark, folder))
+    return near_duplicates(spark, documents(spark, folder)).drop("text_hash")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

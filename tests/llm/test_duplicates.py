@@ -64,6 +64,19 @@ def test_near_duplicates_equal_an_exact_join(spark, texts):
             assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_near_duplicates_with_repeated_ids_are_told_apart_by_text(spark):
+    from corpus_pipeline import drop_near_copies
+
+    # Made-up texts: a, b and c have nothing in common; a capital or one more word makes a near copy.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (2, f"{b} more"), (2, c), (3, f"{a} more"), (4, c.upper()), (4, None), (5, a[:50]), (5, a[:50].upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(spark, docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (1, 1), (2, 1), (2, 2), (3, 1), (4, 2), (4, 4), (5, 5), (5, 5)]
+    kept = [tuple(r) for r in drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(1, a), (1, b), (2, c), (4, None)} < set(kept)
+
+
 @pytest.mark.parametrize("digest", [None, lambda text: F.unhex(F.substring(F.sha2(text, 256), 1, 2))])
 def test_exact_duplicates_equal_grouping_by_text(spark, texts, scratch, digest):
     # The second digest has one byte, so that many different texts share one.
