@@ -28,8 +28,8 @@ from etoile.llm.workspace import Workspace, small
 
 #: Documents are linked when they share this many hundredths of their shingles.
 SIMILARITY_PERCENT = 75
-#: Pairs estimated below this are not confirmed: 3.7 standard errors under the threshold.
-LEAST_ESTIMATE = 0.75 - 3.7 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Pairs estimated below this are not confirmed: five standard errors under the threshold, which loses fewer pairs than the bands do.
+LEAST_ESTIMATE = 0.75 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from math import comb
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from etoile.llm.embedding_duplicates import near_duplicate_embeddings
 from etoile.llm.exact_duplicates import exact_duplicates
-from etoile.llm.near_duplicates import near_duplicates
+from etoile.llm.hyperminhash import BAND_WIDTH, BANDS, REGISTERS
+from etoile.llm.near_duplicates import LEAST_ESTIMATE, near_duplicates
 
 DOCUMENTS = "doc_id long, text string, digest string, kept string"  # the last two clash with names the jobs use
 
@@ -64,6 +66,11 @@ def test_near_duplicates_equal_an_exact_join(spark, texts):
             assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_estimates_lose_no_more_pairs_than_bands():
+    missed = sum(comb(REGISTERS, n) * 0.75 ** n * 0.25 ** (REGISTERS - n) for n in range(REGISTERS) if n / REGISTERS < LEAST_ESTIMATE)
+    assert missed <= (1 - 0.75 ** BAND_WIDTH) ** BANDS
+
+
 def test_near_duplicates_with_repeated_ids_are_told_apart_by_text(spark):
     from corpus_pipeline import drop_near_copies
 
