@@ -19,7 +19,7 @@ from etoile.llm.workspace import Workspace, small
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter; fill in ``lang`` where it is missing and any document has one."""
+    """Drop texts that are null or have no letter; fill in a missing ``lang`` and correct a clearly wrong one, if any document has one."""
     written = docs.where(has_letter(F.col("text")))
     return fill_languages(spark, written, train_language_model(spark, written, lambda doc_id: F.lit(True)))
 

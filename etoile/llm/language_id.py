@@ -28,6 +28,9 @@ RANKED_SHARES = 64
 SWITCH_PENALTY = 15.0
 #: A script is a candidate for a language if this share of the language's words is written in it.
 LEAST_SCRIPT_SHARE = 0.01
+#: A label is corrected where another language has this share of the letters of a text of at least SURE_LENGTH characters.
+SURE_SHARE = 0.9
+SURE_LENGTH = 100
 UNKNOWN = "und"
 
 _BITS = 17
@@ -94,6 +97,8 @@ class LanguageModel:
         smooth = counts + 0.5
         logs = np.log(smooth / smooth.sum(1, keepdims=True)).T
         self.langs = langs
+        #: Languages whose sample outweighs the smoothing; texts of others are easily taken for one of these.
+        self.well_known = [lang for lang, n in zip(langs, counts.sum(1)) if n >= _SIZE / 2]
         self.scores = (logs - logs.mean(1, keepdims=True)).astype(np.float32)
         allowed = scripts >= LEAST_SCRIPT_SHARE * np.maximum(scripts.sum(1, keepdims=True), 1)
         self.excluded = np.where(allowed | ~allowed.any(0), 0, -1e4).T.astype(np.float32)
@@ -172,11 +177,14 @@ def _identify(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBat
 
 
 def _fill(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    well_known = pa.array(model.value.well_known, pa.string())
     for batch in batches:
         column = batch.schema.get_field_index("lang")
-        for at, n, lang, _, _ in _judge(batch["text"], model.value):
+        for at, n, lang, score, _ in _judge(batch["text"], model.value):
             rows = batch.slice(at, n)
-            yield rows.set_column(column, batch.schema.field(column), pc.coalesce(rows["lang"], lang))
+            sure = pc.and_(pc.greater_equal(score, SURE_SHARE), pc.fill_null(pc.greater_equal(pc.utf8_length(rows["text"]), SURE_LENGTH), False))
+            corrected = pc.and_(sure, pc.is_in(rows["lang"], well_known))
+            yield rows.set_column(column, batch.schema.field(column), pc.if_else(corrected, lang, pc.coalesce(rows["lang"], lang)))
 
 
 def has_letter(text: Column) -> Column:
@@ -222,8 +230,10 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
 
 def fill_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``documents`` with the language of each text in ``lang`` where that is null; without a model it stays null.
+    """``documents`` with the language of each text in ``lang``; without a model ``lang`` stays as it is.
 
+    A missing language is filled in.  A given one is corrected where a text of some length is
+    almost all in another language, if the model knows the given language well enough to tell.
     Each row is decided by its own text, whether or not its doc_id is null or repeats.
     """
     if model is None:
