@@ -16,6 +16,8 @@ from etoile.llm.packing import pack, token_pieces
 from etoile.llm.quality import score_quality, train_quality_model
 from etoile.llm.secrets import KINDS, scan_secrets
 from etoile.llm.segmentation import decode, encode_sampled
+from etoile.llm.target_sampling import draw_like_target
+from etoile.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +102,20 @@ def sampled_turn_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return decode(encode_sampled(turns, ["conv_id", "turn"], model), model).select(
         "conv_id", "turn", "sample", "ids", "log_probability", "inclusion",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+#: Texts scored from this on count as toxic.
+TOXIC = 0.5
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and its offending sentences, learned from the labels outside fold 0 of 5."""
+    docs = documents(spark, folder)
+    model = train_toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"), lambda c: fold(c, 5) != 0)
+    return score_toxicity(spark, docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "sentences")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark texts."""
+    return draw_like_target(spark, documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -66,6 +66,29 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def text_segments(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``text_slices``, but with rows longer than a slice cut at white space, so that no text is too long.
+
+    Yields each segment's row, its first byte in that row, the bytes, and the segments' offsets into them.
+    """
+    for first, data, offsets in text_slices(texts):
+        if len(data) <= SLICE_BYTES:
+            yield np.arange(first, first + len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64), data, offsets
+            continue
+        start = 0  # a slice this long is one row
+        while start < len(data):
+            end = min(start + SLICE_BYTES, len(data))
+            if end < len(data):
+                spaces = np.flatnonzero(_SPACE[data[start:end]])
+                if len(spaces):
+                    end = start + int(spaces[-1]) + 1
+                else:  # no white space at all: cut before a whole code point
+                    while data[end] & 0xC0 == 0x80:
+                        end -= 1
+            yield np.array([first]), np.array([start]), data[start:end], np.array([0, end - start])
+            start = end
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end in the bytes; ``cuts`` marks bytes before which a word is cut as well."""
     inside = ~_SPACE[data]
