@@ -111,11 +111,15 @@ def near_words(work: Workspace, vocabulary: DataFrame) -> DataFrame:
     frequent = work.spark.sparkContext.broadcast(frequent_sequences(work, vocabulary))
     index = work.store("index", (
         vocabulary.select("word").mapInArrow(partial(_index, frequent=frequent), "word string, longer boolean, length long, start long, part string")
-        .select(F.xxhash64("length", "start", "part").alias("key"), "word", "longer")))
+        .select(F.xxhash64("length", "start", "part").alias("key"), "word", "longer",
+                F.hash(F.expr("left(word, length div 2)")).alias("head"), F.hash(F.expr("right(word, length - length div 2)")).alias("tail"))))
     frequent.destroy()
-    one, other = index.where("not longer").select("key", "word"), index.select("key", F.col("word").alias("near"), "longer")
+    one = index.where("not longer").drop("longer")
+    other = index.select("key", F.col("word").alias("near"), "longer", F.col("head").alias("near_head"), F.col("tail").alias("near_tail"))
+    one_half_equal = (F.col("head") == F.col("near_head")) | (F.col("tail") == F.col("near_tail"))  # one edit leaves the other half as it is
     pairs = work.store("pairs", (
-        one.join(other, "key").where((F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+        one.join(other, "key")
+        .where(one_half_equal & (F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
         .select("word", "near").distinct()))
     return pairs.union(pairs.select("near", "word"))
 
