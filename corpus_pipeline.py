@@ -18,6 +18,14 @@ from etoile.llm.secrets import redact_secrets
 from etoile.llm.workspace import Workspace, small
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter; fill in a missing ``lang`` and correct a clearly wrong one, if any document has one."""
     written = docs.where(has_letter(F.col("text")))
@@ -26,16 +34,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    place = unused_name(docs, "place")
     copies = Workspace(spark, "exact-copies").store("dropped", (
-        exact_duplicates(spark, docs).where("not kept").select(F.struct("file", "row_index").alias("place"))))
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"))
-    return docs.withColumn("place", place).join(small(copies), "place", "left_anti").select(docs.columns)
+        exact_duplicates(spark, docs).where("not kept").select(F.struct("file", "row_index").alias(place))))
+    here = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"))
+    return docs.withColumn(place, here).join(small(copies), place, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = Workspace(spark, "near-copies").store("dropped", near_duplicates(spark, docs).where("not kept").select("doc_id", "text_hash"))
-    return docs.withColumn("text_hash", F.xxhash64("text")).join(small(copies), ["doc_id", "text_hash"], "left_anti").select(docs.columns)
+    text_hash = unused_name(docs, "text_hash")
+    copies = Workspace(spark, "near-copies").store("dropped", (
+        near_duplicates(spark, docs).where("not kept").select("doc_id", F.col("text_hash").alias(text_hash))))
+    return docs.withColumn(text_hash, F.xxhash64("text")).join(small(copies), ["doc_id", text_hash], "left_anti").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
