@@ -144,14 +144,15 @@ def near_duplicate_embeddings(spark: SparkSession, embeddings: DataFrame) -> Dat
     ignored.  ``component_id`` is the smallest vec_id that links lead to; the vector with
     that id is kept.  A vector that is null, empty, zero or holds a null or non-finite
     value is linked with nothing, nor is one without vec_id, which is kept without a
-    component.  Vectors of different lengths are never linked.
+    component.  Vectors of different lengths are never linked.  Rows that repeat count as
+    vectors of their own, linked with each other; a vec_id should name one vector only.
     """
     work = Workspace(spark, "embedding-duplicates")
     vectors = work.store("vectors", embeddings.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(
         _unit_vectors, "vec_id long, unit binary, digest binary"))
     named = vectors.where("digest is not null and vec_id is not null")
     classes = work.store("classes", named.groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-    first = named.join(classes, [named["digest"] == classes["digest"], named["vec_id"] == classes["first_id"]]).select("vec_id", "unit", "copies")
+    first = named.join(classes, [named["digest"] == classes["digest"], named["vec_id"] == classes["first_id"]]).select("vec_id", "unit", "copies").dropDuplicates(["vec_id"])
     hashed = work.store("hashed", first.select("vec_id", "unit").mapInArrow(_hashed, "vec_id long, keys array<long>"))
 
     members = hashed.select("vec_id", F.posexplode("keys").alias("at", "key")).select(

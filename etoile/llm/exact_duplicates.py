@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etoile.llm.workspace import BROADCAST_ROWS, Workspace
+from etoile.llm.workspace import Workspace, keep_keys
 
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -74,9 +74,7 @@ def exact_duplicates(spark: SparkSession, documents: DataFrame,
     groups = _keep_state(spark, work, prints)
 
     repeated = groups.where("group_size > 1").select("digest")
-    hits = texts
-    if repeated.count() <= BROADCAST_ROWS:
-        hits = texts.join(F.broadcast(repeated), "digest", "left_semi")
+    hits = keep_keys(texts, repeated, "digest")
     differing = work.store("differing", (
         hits.groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
         .where("first <> last").select("digest")))

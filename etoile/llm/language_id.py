@@ -10,15 +10,15 @@ penalty, gives the spans (Viterbi's algorithm).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from etoile.llm.shingles import text_slices
+from etoile.llm.shingles import text_segments
 
 #: Documents per language that a model is fitted on; taken in the order of a hash of doc_id.
 SAMPLE_DOCUMENTS = 1500
@@ -28,27 +28,57 @@ RANKED_SHARES = 64
 SWITCH_PENALTY = 15.0
 #: A script is a candidate for a language if this share of the language's words is written in it.
 LEAST_SCRIPT_SHARE = 0.01
-#: A label is corrected where another language has this share of the letters of a text of at least SURE_LENGTH characters.
+#: A label is corrected where another language has this share of a text's letters and the whole text is
+#: this much likelier in it, in natural logarithms; a few words never are.
 SURE_SHARE = 0.9
-SURE_LENGTH = 100
+SURE_MARGIN = 100.0
+#: Bytes of text judged at once; longer texts are judged in parts cut at white space.
+PART_BYTES = 300_000
 UNKNOWN = "und"
 
 _BITS = 17
 _SIZE = 2 << _BITS
 
-#: First UTF-8 bytes of letters by script: Latin, Greek, Cyrillic, Armenian and Hebrew, Arabic, Indic to Georgian, East Asian, others.
-SCRIPT_STARTS = [0x00, 0xCD, 0xD0, 0xD4, 0xD8, 0xE0, 0xE3, 0xEE]
+#: Where the ranges of code points of each script begin, up to the next.
+SCRIPTS = [
+    (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"), (0x0600, "Arabic"),
+    (0x0700, "other"), (0x0750, "Arabic"), (0x0780, "other"), (0x08A0, "Arabic"), (0x0900, "Indic"), (0x0E00, "Thai and Lao"),
+    (0x0F00, "other"), (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"),
+    (0x2000, "other"), (0x2C60, "Latin"), (0x2C80, "other"), (0x2DE0, "Cyrillic"), (0x2E00, "other"), (0x2E80, "Han"),
+    (0x3040, "Kana"), (0x3100, "other"), (0x3130, "Hangul"), (0x3190, "other"), (0x3400, "Han"), (0xA000, "other"),
+    (0xA640, "Cyrillic"), (0xA6A0, "other"), (0xA720, "Latin"), (0xA800, "other"), (0xAC00, "Hangul"), (0xD800, "other"),
+    (0xF900, "Han"), (0xFB00, "Latin"), (0xFB13, "other"), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, "other"),
+    (0xFE70, "Arabic"), (0xFF00, "other"), (0x20000, "Han"), (0x40000, "other"),
+]
+_NAMES = sorted({name for _, name in SCRIPTS})
+_STARTS = np.array([start for start, _ in SCRIPTS])
+_SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
+
+
+@cache
+def _letter_points() -> np.ndarray:
+    """Which code points are letters, or marks that belong to one."""
+    return np.array([category(chr(c))[0] in "LM" for c in range(0x110000)])
+
+
+def _points(data: np.ndarray) -> np.ndarray:
+    """The code points of UTF-8 bytes."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
     """Lower-case letters as bytes of the same positions; all other bytes become 0."""
     table = np.zeros(256, np.uint8)
     table[ord("a"):ord("z") + 1] = table[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-    table[0x80:] = np.arange(0x80, 0x100)
     out = table[data]
-    capital = np.zeros(len(data), bool)  # of Latin-1: the byte after 0xC3
-    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
-    out[capital] += 0x20
+    high = data >= 0x80
+    if high.any():
+        sizes = np.diff(np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data)))
+        high &= np.repeat(_letter_points()[_points(data)], sizes)
+        out[high] = data[high]
+        capital = np.zeros(len(data), bool)  # of Latin-1: the byte after 0xC3
+        capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+        out[capital] += 0x20
     return out
 
 
@@ -75,17 +105,19 @@ def _sequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.searchsorted(SCRIPT_STARTS, data[starts], "right") - 1
+    """The script of the letter at each start."""
+    place = np.cumsum((data & 0xC0) != 0x80) - 1
+    return _SCRIPT[np.searchsorted(_STARTS, _points(data)[place[starts]], "right") - 1]
 
 
 def _count(table: pa.Table) -> pa.Table:
     """How often one language's sample holds each letter sequence and script."""
-    counts, scripts = np.zeros(_SIZE), np.zeros(len(SCRIPT_STARTS))
-    for _, data, offsets in text_slices(table["text"].combine_chunks()):
+    counts, scripts = np.zeros(_SIZE), np.zeros(len(_NAMES))
+    for _, _, data, offsets in text_segments(table["text"].combine_chunks(), PART_BYTES):
         letters = _letters(data)
         for rows in _sequences(letters):
             counts += np.bincount(rows[letters > 0], minlength=_SIZE)
-        scripts += np.bincount(_scripts(data, _words(letters, offsets)[0]), minlength=len(SCRIPT_STARTS))
+        scripts += np.bincount(_scripts(data, _words(letters, offsets)[0]), minlength=len(_NAMES))
     return pa.table({"lang": table["lang"][:1], "counts": pa.array([counts.astype("<f4").tobytes()], pa.binary()),
                      "scripts": pa.array([scripts.tolist()], pa.list_(pa.float64()))})
 
@@ -132,11 +164,11 @@ class LanguageModel:
         return labels
 
     def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Spans of one language: row, start and end in bytes, language, and bytes of letters."""
+        """How likely each row is in each language, and spans of one language: row, start and end in bytes, language, bytes of letters."""
         letters = _letters(data)
         starts, ends = _words(letters, offsets)
         if not len(starts):
-            return (np.empty(0, np.int64),) * 5
+            return np.zeros((len(offsets) - 1, len(self.langs))), *(np.empty(0, np.int64),) * 5
         sums = np.zeros((len(data) + 1, len(self.langs)), np.float64)
         for table_rows in _sequences(letters):
             sums[1:] += self.scores[table_rows] * (letters > 0)[:, None]
@@ -147,44 +179,54 @@ class LanguageModel:
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
         first = np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]) | (row[1:] != row[:-1])))
         last = np.append(first[1:], len(starts)) - 1
-        return row[first], starts[first], ends[last], labels[first], np.add.reduceat(ends - starts, first)
-
-
-def _judge(texts: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, pa.Array, pa.Array, pa.Array]]:
-    """Slice by slice of a text column: first row, number of rows, and the rows' languages, scores and spans."""
-    langs = pa.array(model.langs, pa.string())
-    for at, data, offsets in text_slices(texts):
-        n = len(offsets) - 1
-        row, start, end, lang, size = model.spans(data, offsets)
+        totals = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(scores, axis=0, dtype=np.float64)])[rows]
+        return np.diff(totals, axis=0), row[first], starts[first], ends[last], labels[first], np.add.reduceat(ends - starts, first)
+
+
+def _judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each text's likelihood by language, its language, that language's share of the letters, and the spans."""
+    n, langs = len(texts), len(model.langs)
+    likely, share = np.zeros((n, langs)), np.zeros(n * langs)
+    passed = np.zeros(n, np.int64)  # characters of each text before the part at hand
+    found = [(np.empty(0, np.int64),) * 4]
+    for rows, _, data, offsets in text_segments(texts, PART_BYTES):
+        totals, row, start, end, lang, size = model.spans(data, offsets)
+        np.add.at(likely, rows, totals)
+        share += np.bincount(rows[row] * langs + lang, size, n * langs)
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        origin = characters[offsets[:-1]][row]
-        share = np.bincount(row * len(langs) + lang, size, n * len(langs)).reshape(n, -1)
-        letters = share.sum(1)
-        spans = pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32()),
-            pa.StructArray.from_arrays(
-                [pa.array(characters[start] - origin), pa.array(characters[end] - origin), langs.take(pa.array(lang))],
-                ["start", "end", "lang"]))
-        yield at, n, langs.take(pa.array(share.argmax(1))), pa.array(share.max(1) / np.maximum(letters, 1)), spans
+        shift = (passed[rows] - characters[offsets[:-1]])[row]
+        found.append((rows[row], characters[start] + shift, characters[end] + shift, lang))
+        passed[rows] += np.diff(characters[offsets])
+    row, start, end, lang = map(np.concatenate, zip(*found))
+    fresh = np.ones(len(row), bool)  # spans that two parts of a text cut in two are joined again
+    fresh[1:] = (row[1:] != row[:-1]) | (lang[1:] != lang[:-1])
+    last = np.append(fresh[1:], True)
+    names = pa.array(model.langs, pa.string())
+    spans = pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(row[fresh], np.arange(n + 1)), pa.int32()),
+        pa.StructArray.from_arrays([pa.array(start[fresh]), pa.array(end[last[:len(row)]]), names.take(pa.array(lang[fresh]))], ["start", "end", "lang"]))
+    share = share.reshape(n, langs)
+    return likely, share.argmax(1), share.max(1) / np.maximum(share.sum(1), 1), spans
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    langs = pa.array(model.value.langs, pa.string())
     for batch in batches:
-        for at, n, *found in _judge(batch["text"], model.value):
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(at, n), batch["has_letter"].slice(at, n), *found],
-                ["doc_id", "has_letter", "lang_pred", "score", "spans"])
+        _, lang, score, spans = _judge(batch["text"], model.value)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["has_letter"], langs.take(pa.array(lang)), pa.array(score), spans],
+                                         ["doc_id", "has_letter", "lang_pred", "score", "spans"])
 
 
 def _fill(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    well_known = pa.array(model.value.well_known, pa.string())
+    langs, well_known = model.value.langs, set(model.value.well_known)
     for batch in batches:
         column = batch.schema.get_field_index("lang")
-        for at, n, lang, score, _ in _judge(batch["text"], model.value):
-            rows = batch.slice(at, n)
-            sure = pc.and_(pc.greater_equal(score, SURE_SHARE), pc.fill_null(pc.greater_equal(pc.utf8_length(rows["text"]), SURE_LENGTH), False))
-            corrected = pc.and_(sure, pc.is_in(rows["lang"], well_known))
-            yield rows.set_column(column, batch.schema.field(column), pc.if_else(corrected, lang, pc.coalesce(rows["lang"], lang)))
+        likely, best, score, _ = _judge(batch["text"], model.value)
+        filled = []
+        for i, given in enumerate(batch["lang"].to_pylist()):
+            wrong = given in well_known and score[i] >= SURE_SHARE and likely[i, best[i]] - likely[i, langs.index(given)] >= SURE_MARGIN
+            filled.append(langs[best[i]] if given is None or wrong else given)
+        yield batch.set_column(column, batch.schema.field(column), pa.array(filled, batch.schema.field(column).type))
 
 
 def has_letter(text: Column) -> Column:
@@ -214,6 +256,7 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 
     ``lang_pred`` is the language of most letters and ``score`` its share of them.
     ``spans`` lists the passages (start, end, lang) with positions in code points.
+    Texts of more than PART_BYTES are judged in parts, so that memory does not depend on the longest.
     A text that is null or has no letter, or any text without a model, is ``und`` with
     score 0 and no spans.  Every row gets a result; other columns are ignored.
     """
@@ -232,8 +275,9 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
 def fill_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``documents`` with the language of each text in ``lang``; without a model ``lang`` stays as it is.
 
-    A missing language is filled in.  A given one is corrected where a text of some length is
-    almost all in another language, if the model knows the given language well enough to tell.
+    A missing language is filled in.  A given one is corrected where almost all of the text is in
+    another language and the text is far likelier in it, if the model knows the given language well
+    enough to tell.
     Each row is decided by its own text, whether or not its doc_id is null or repeats.
     """
     if model is None:

@@ -43,17 +43,19 @@ def remove_boilerplate(spark: SparkSession, documents: DataFrame, site: str, sit
 
     ``documents`` has doc_id, text and the column named by ``site``; rows without a site
     do not count towards a line's spread but are cleaned as well.  Blank lines stay.
-    A null text stays null, with no lines.  A row without doc_id is returned unchanged.
+    A null text stays null, with no lines.  Each row is cleaned by its own text, also where a doc_id is
+    null or repeats.
     """
     work = Workspace(spark, "line-boilerplate")
-    split = documents.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line")).select(
-        "doc_id", "site", line_key(F.col("line")).alias("key")).where("key is not null")
+    texts = documents.select("doc_id", "text", F.col(site).alias("site"), F.xxhash64("text").alias("text_key"))
+    split = texts.select("text_key", "site", F.explode(F.split("text", "\n")).alias("line")).select(
+        "text_key", "site", line_key(F.col("line")).alias("key")).where("key is not null")
     found = boilerplate_lines(work, split.select("key", "site"), sites)
-    drops = work.store("drops", keep_keys(split.where("doc_id is not null").select("doc_id", "key"), found, "key")
-                       .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
+    drops = work.store("drops", keep_keys(split.select("text_key", "key"), found, "key")
+                       .groupBy("text_key").agg(F.collect_set("key").alias("drop")))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", line_key(line)), F.lit(False)))
-    return documents.select("doc_id", "text").join(small(drops), "doc_id", "left").select(
+    return texts.join(small(drops, "drop"), "text_key", "left").select(
         "doc_id",
         F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),

@@ -108,9 +108,6 @@ class WordTokenizer:
                 np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64))
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, length: int) -> pa.RecordBatch:
     """Pieces of at most ``length`` ids; ids are written as little-endian 32-bit integers."""
     sizes = np.diff(offsets)
@@ -127,7 +124,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, length: int) -
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizers.get(path) or _tokenizers.setdefault(path, WordTokenizer(path))
+    tokenizer = WordTokenizer(path)  # for this partition alone: workers live on, and its words take much memory
     for batch in batches:
         whole = pc.fill_null(pc.match_substring(batch["text"], "<|"), False)
         special = batch.filter(whole)

@@ -67,7 +67,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and passages, learned from the documents outside fold 2 of 4."""
     docs = documents(spark, folder)
     model = train_language_model(spark, docs, lambda c: fold(c, 4) != 2)
-    return identify_languages(spark, docs, model).withColumn("held_out", fold("doc_id", 4) == 2)
+    return identify_languages(spark, docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "spans")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

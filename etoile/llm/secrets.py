@@ -2,10 +2,11 @@
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings.  Other credentials have no fixed form, but they are random.  So a string
-that follows a sensitive word is compressed together with the text around it,
+that follows a sensitive word is compressed together with the plain text around it,
 by a compressor primed with that kind of text and with common identifiers: names
 and words cost few bytes more than the surroundings alone, a random key costs
-almost its full length.
+almost its full length.  Strings joined by line ends or dots, as in private keys and
+web tokens, are one.
 """
 
 from __future__ import annotations
@@ -32,9 +33,14 @@ NOVEL_LENGTH = 16
 SURROUNDINGS = 80
 #: Compressed bytes per character from which a candidate counts as random; strings without any known part take one.
 NOVEL_SHARE = 0.85
+#: Longer strings are measured in pieces: in one piece, a compressor would learn a key's alphabet and write it shorter.
+PIECE_LENGTH = 40
 
 # An equals sign belongs to a candidate only as padding at its end; elsewhere it parts a name from its value.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % NOVEL_LENGTH)
+_STRING = r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % NOVEL_LENGTH
+# Lines of a key block, whose last one may be short, and the parts of a web token.
+_CANDIDATE = re.compile(rf"{_STRING}(?:(?:\.|\r?\n[ \t]*){_STRING})*(?:\r?\n[ \t]*[A-Za-z0-9+/]{{1,{NOVEL_LENGTH - 1}}}={{0,2}}(?=\s*-----END))?")
+_ASSIGNED = re.compile(r"""[:=]\s*["']?$""")
 # Where a word starts or ends: beside anything but a letter, and at the capitals of secretKey and AWSSecret.
 _EDGE = r"(?:(?<![A-Za-z])|(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
 _SENSITIVE = re.compile(
@@ -62,10 +68,14 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def marginal_bytes(text: str, start: int, end: int) -> int:
-    """The compressed bytes that text[start:end] adds to its surroundings."""
-    before, after = text[max(0, start - SURROUNDINGS):start].encode(), text[end:end + SURROUNDINGS].encode()
+    """The compressed bytes that text[start:end] adds to the plain text around it, which leaves out other long strings."""
+    around = text[max(0, start - SURROUNDINGS):start] + " " + text[end:end + SURROUNDINGS]
+    around = _CANDIDATE.sub("", around).encode(errors="replace")
     compress = _compressor().compress
-    return len(compress(before + after + text[start:end].encode())) - len(compress(before + after))
+    alone = len(compress(around))
+    pieces = -(-(end - start) // PIECE_LENGTH)
+    cuts = [start + (end - start) * k // pieces for k in range(pieces + 1)]
+    return sum(len(compress(around + text[a:b].encode())) - alone for a, b in zip(cuts, cuts[1:]))
 
 
 def _is_mixed(word: str) -> bool:
@@ -74,6 +84,11 @@ def _is_mixed(word: str) -> bool:
         any(map(str.isupper, word[1:])) and any(map(str.islower, word)))
 
 
+def _is_unspeakable(word: str) -> bool:
+    """Whether letters have too few vowels among them for words; half of all random strings do."""
+    return word.isalpha() and 4 * sum(c in "aeiouyAEIOUY" for c in word) < len(word)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """All findings as (start, end, kind), by start and then by the order of KINDS."""
     found = []
@@ -85,8 +100,13 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     known = list(found)
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if (_is_mixed(m[0]) and _SENSITIVE.search(text, max(0, start - SURROUNDINGS), start)
-                and not any(a < end and start < b for a, b, _ in known)
+        context = start
+        for a, b, _ in known:  # a pattern may have found the first line of a key
+            if a <= start < b < end:
+                start = b + len(text[b:end]) - len(text[b:end].lstrip(".=\r\n\t "))
+        if (end - start >= NOVEL_LENGTH and not any(a < end and start < b for a, b, _ in known)
+                and (_is_mixed(text[start:end]) or _is_unspeakable(text[start:end]) and _ASSIGNED.search(text, max(0, start - 4), start))
+                and _SENSITIVE.search(text, max(0, context - SURROUNDINGS), context)
                 and marginal_bytes(text, start, end) >= NOVEL_SHARE * (end - start)):
             found.append((start, end, "novel"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))

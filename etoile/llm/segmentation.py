@@ -304,7 +304,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str, samples: int) -> Itera
     pieces = _pieces(path)
     for batch in batches:
         texts = [t or "" for t in batch["text"].to_pylist()]
-        seeds = row_seeds(batch["keys"].to_pylist())
+        seeds = row_seeds([[-1 if k is None else k for k in keys] for keys in batch["keys"].to_pylist()])
         for part in _slices(texts):
             drawn = sample_segmentations(pieces, texts[part], seeds[part], samples)
             flat = [d for found in drawn for d in found]
@@ -322,14 +322,14 @@ def encode_sampled(texts: DataFrame, keys: list[str], model: str, samples: int =
     """Sampled segmentations of ``texts``: the key columns, text, sample (from 0), ids, log_probability, inclusion.
 
     ``keys`` names integer columns that identify a row and seed its samples; a missing
-    key counts as -1.  ``model`` is the path of a SentencePiece model on every executor.
+    key seeds as -1 does.  Rows that repeat a key and text get the same samples.  ``model`` is the path of a SentencePiece model on every executor.
     An empty or null text has one segmentation, without pieces.
     """
-    known = F.array(*[F.coalesce(F.col(k).cast("long"), F.lit(-1)) for k in keys]).alias("keys")
+    known = F.array(*[F.col(k).cast("long") for k in keys]).alias("keys")
     found = texts.select(known, "text").mapInArrow(
         partial(_encode, path=model, samples=samples),
         "keys array<long>, text string, drawn array<struct<ids array<int>, log_probability double, inclusion double>>")
-    named = [F.nullif(F.col("keys")[i], F.lit(-1)).alias(k) for i, k in enumerate(keys)]
+    named = [F.col("keys")[i].alias(k) for i, k in enumerate(keys)]
     return found.select(*named, "text", F.posexplode("drawn").alias("sample", "drawn")).select(*keys, "text", "sample", "drawn.*")
 
 

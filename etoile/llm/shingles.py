@@ -50,34 +50,34 @@ def powers(base: int, n: int) -> np.ndarray:
     return found[:n]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Pieces of a string column: first row, bytes, and row offsets into the bytes (null: empty).
 
-    Rows stay whole; a piece holds several rows up to SLICE_BYTES, or one longer row.
+    Rows stay whole; a piece holds several rows up to ``size`` bytes, or one longer row.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
-def text_segments(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def text_segments(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Like ``text_slices``, but with rows longer than a slice cut at white space, so that no text is too long.
 
     Yields each segment's row, its first byte in that row, the bytes, and the segments' offsets into them.
     """
-    for first, data, offsets in text_slices(texts):
-        if len(data) <= SLICE_BYTES:
+    for first, data, offsets in text_slices(texts, size):
+        if len(data) <= size:
             yield np.arange(first, first + len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64), data, offsets
             continue
         start = 0  # a slice this long is one row
         while start < len(data):
-            end = min(start + SLICE_BYTES, len(data))
+            end = min(start + size, len(data))
             if end < len(data):
                 spaces = np.flatnonzero(_SPACE[data[start:end]])
                 if len(spaces):

@@ -32,9 +32,10 @@ def violations(value: object, schema: dict, at: str = "$") -> Iterator[str]:
     """
     if isinstance(value, dict) and set(value) == {_REFERENCE}:
         return
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        yield f"{at}: not {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number")) for kind in kinds):
+        yield f"{at}: not {' or '.join(kinds)}"
         return
     if "enum" in schema and value not in schema["enum"]:
         yield f"{at}: not among the allowed values"
@@ -53,6 +54,10 @@ def violations(value: object, schema: dict, at: str = "$") -> Iterator[str]:
             yield from violations(part, schema["items"], f"{at}[{i}]")
 
 
+def _no_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def references(value: object) -> Iterator[str]:
     """The call ids whose results ``value`` uses."""
     if isinstance(value, dict):
@@ -72,12 +77,12 @@ def _read(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Iterat
         columns: tuple[list, list, list] = ([], [], [])
         for tool, text in zip(batch["tool"].to_pylist(), batch["arguments"].to_pylist()):
             try:
-                value = json.loads(text or "")
-            except (ValueError, RecursionError):
-                found = (None, ["$: not JSON"], [])
-            else:
+                value = json.loads(text or "", parse_constant=_no_json)
                 errors = list(violations(value, schemas[tool])) if tool in schemas else ["$: unknown tool"]
                 found = (canonical(value), errors, sorted(set(references(value))))
+                found[0].encode()  # half a surrogate pair parses, but no text can hold it
+            except (ValueError, RecursionError):
+                found = (None, ["$: not JSON"], [])
             for column, part in zip(columns, found):
                 column.append(part)
         yield pa.RecordBatch.from_arrays(
@@ -123,7 +128,8 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, s
     ``errors`` lists broken schema rules, ``no result``, ``repeated call`` for a call_id
     that its conversation uses again, and ``no order`` for calls that need each other or
     an absent call, whose step is null.  Of several results of a call the smallest text
-    counts.  Results without a call, and those without an id, are left out; a call
+    counts.  Arguments that are no JSON, hold half a surrogate pair or are nested too deep to
+    be read are ``$: not JSON`` and null in ``json``.  Results without a call, and those without an id, are left out; a call
     without an id has no result.
     """
     work = Workspace(spark, "tool-calls")

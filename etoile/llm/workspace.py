@@ -30,9 +30,10 @@ class Workspace:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
-def small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it has at most BROADCAST_ROWS rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def small(table: DataFrame, listed: str | None = None) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most BROADCAST_ROWS rows; an array ``listed`` counts by its elements as well."""
+    rows = table.agg(F.sum(1 + F.size(listed)) if listed else F.count("*")).first()[0] or 0
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
