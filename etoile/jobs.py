@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etoile.model import CLIENTS, DIMENSIONS, LOCALISATION, PRODUITS, TABLES, TEMPS, VENTES, TableSpec
-from etoile.plans import affinity, approx, audit, customers, planning, reports
+from etoile.plans import affinity, approx, audit, behaviour, campaigns, customers, planning, reports
 from etoile.plans.deliveries import delivery_rejects, load_deliveries
 from etoile.plans.load import LoadStopped, Star, load_star, load_table, lot_report, lots_up_to, read_star, replay_accepted
 from etoile.session import shared_folder
@@ -297,6 +297,10 @@ frequent_itemsets = _on_star(affinity.frequent_itemsets)
 approx_distinct_customers_by_store_month = _on_star(approx.approx_distinct_customers_by_store_month)
 approx_basket_value_quantiles = _on_star(approx.approx_basket_value_quantiles)
 approx_top_products_by_units = _on_star(approx.approx_top_products_by_units)
+campaign_product_recommendations = _on_star(campaigns.campaign_product_recommendations)
+category_price_elasticity = _on_star(behaviour.category_price_elasticity)
+new_customer_return_curve = _on_star(behaviour.new_customer_return_curve)
+unusual_sales_days = _on_star(behaviour.unusual_sales_days)
 customer_segments = _on_star(planning.customer_segments)
 seasonal_demand_forecast = _on_star(planning.seasonal_demand_forecast)
 
@@ -356,6 +360,15 @@ def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("lot_id", "reject_reason", "lignes", "part")
 
 
+def store_daily_late_drop_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per sales lot, its lines and those that the daily revenue stream drops as too late."""
+    from etoile.streaming.sales_stream import late_drop_counts, late_drop_counts_stream, sales_stream
+
+    wh = _fresh_warehouse(spark, sf_dir, "stream-drops")
+    late_drop_counts_stream(sales_stream(spark, f"{sf_dir}/{VENTES.feed}.parquet"), wh.path("drops"), wh.path("_checkpoints", "drops"))
+    return late_drop_counts(spark, wh.path("drops"))
+
+
 def stream_late_line_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales lines received more than 30 days after their sale date, from the stream."""
     from etoile.streaming.sales_stream import late_line_alerts_stream, sales_stream

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime join choice,
 # partition coalescing and skew splitting), ANSI semantics, UTC timestamps.
@@ -50,3 +51,10 @@ def shared_folder(spark: SparkSession) -> str:
     else:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return sc.getCheckpointDir()
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a new folder of the shared one and read back, for results that several steps use."""
+    path = f"{shared_folder(table.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

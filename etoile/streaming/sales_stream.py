@@ -139,6 +139,23 @@ def too_late(date_col: str = "date_id", received: str = "recu_a", days: int = 7)
     return d.isNotNull() & (F.col(received) >= F.date_add(d, days + 1).cast("timestamp_ntz"))
 
 
+def late_drop_counts_stream(stream: DataFrame, out: str, checkpoint: str, days: int = 7) -> StreamingQuery:
+    """Count each arriving lot's lines, and those too late for their sale day, into the table at ``out``.
+
+    A batch that runs again after a stop replaces its own counts, so each line counts once.
+    """
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        (batch.groupBy("lot_id").agg(F.count(F.lit(1)).alias("lignes"), F.count(F.when(too_late(days=days), 1)).alias("lignes_tardives"))
+              .write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}"))
+
+    return _run(stream, apply, checkpoint, "late_drop_counts")
+
+
+def late_drop_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The counts kept at ``out``, one row per lot, also for lots that came in several batches."""
+    return spark.read.parquet(out).groupBy("lot_id").agg(F.sum("lignes").alias("lignes"), F.sum("lignes_tardives").alias("lignes_tardives"))
+
+
 def on_time_sales_stream(wh: Warehouse, stream: DataFrame, checkpoint: str, days: int = 7) -> StreamingQuery:
     """Load only the lines that arrive before their sale day closes; count the dropped ones per lot.
 
