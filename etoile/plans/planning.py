@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from etoile.plans.customers import customer_rfm
 from etoile.plans.load import Star
-from etoile.plans.reports import fact_with
+from etoile.session import stored
 
 
 def customer_segments(star: Star, k: int = 4, seed: int = 7) -> DataFrame:
     """Buying customers split into ``k`` groups by recency, frequency and monetary value.
 
     Features are the log of each RFM measure, standardised, clustered with
-    MLlib's distributed k-means.  Segments are numbered from 0 by decreasing
+    MLlib's distributed k-means over measures that are written once.  Without sales there are no rows.  Segments are numbered from 0 by decreasing
     mean spend, so that segment 0 is always the most valuable group.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    rfm = customer_rfm(star).select(
+    rfm = stored(customer_rfm(star).select(
         "client_id", "recence_jours", "frequence", "montant_total",
         F.log1p("recence_jours").alias("r"), F.log1p("frequence").alias("f"),
-        F.log1p(F.greatest(F.col("montant_total").cast("double"), F.lit(0.0))).alias("m"))
+        F.log1p(F.greatest(F.col("montant_total").cast("double"), F.lit(0.0))).alias("m")), "rfm")
+    if rfm.isEmpty():
+        return rfm.select("client_id", F.lit(0).alias("segment"), "recence_jours", "frequence", "montant_total")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -41,30 +43,32 @@ def customer_segments(star: Star, k: int = 4, seed: int = 7) -> DataFrame:
 def seasonal_demand_forecast(star: Star, horizon: int = 3) -> DataFrame:
     """Units expected per category and store for the ``horizon`` months after the last sale.
 
-    Each month is forecast as the mean units of the same calendar month in past
-    years, scaled by the recent trend: the last twelve months' units over the
-    twelve before (1 without a full history).
+    A store's units of the last twelve months are spread over the calendar as the category sells in
+    all stores (over up to three whole years), and grow as the category did from the twelve months
+    before.  Months without sales count as zero, so what no longer sells is forecast at zero.  With
+    less than a year of sales all months are alike; with less than two nothing grows.
     """
-    m = (fact_with(star, "produits", "temps")
-         .groupBy("categorie", "magasin_id", "annee", "mois_num")
-         .agg(F.sum("quantite").cast("long").alias("unites"))
-         .withColumn("idx", F.col("annee") * 12 + F.col("mois_num") - 1))
-    last = m.agg(F.max("idx")).scalar()
-    seasonal = m.groupBy("categorie", "magasin_id", "mois_num").agg(
-        F.avg("unites").alias("moyenne_mois"))
-    recent = m.groupBy("categorie", "magasin_id").agg(
-        F.sum(F.when(F.col("idx") > last - 12, F.col("unites"))).alias("last12"),
-        F.sum(F.when((F.col("idx") <= last - 12) & (F.col("idx") > last - 24), F.col("unites")))
-        .alias("prev12"))
-    trend = F.when(F.col("prev12") > 0,
-                   F.coalesce("last12", F.lit(0)) / F.col("prev12"))
-    targets = (recent.withColumn("tendance", F.coalesce(trend, F.lit(1.0)))
-               .select("categorie", "magasin_id", "tendance",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-               .withColumn("idx", F.lit(last) + F.col("h"))
-               .withColumn("annee", F.floor(F.col("idx") / 12).cast("int"))
-               .withColumn("mois_num", (F.col("idx") % 12 + 1).cast("int")))
-    return (targets.join(seasonal, ["categorie", "magasin_id", "mois_num"], "left")
-            .select("categorie", "magasin_id", "annee", "mois_num",
-                    (F.coalesce("moyenne_mois", F.lit(0.0)) * F.col("tendance")).alias("unites_prevues"))
+    months = (star.ventes.join(star.produits.select("produit_id", "categorie"), "produit_id")
+              .groupBy("categorie", "magasin_id", (F.year("date_id") * 12 + F.month("date_id") - 1).alias("idx"))
+              .agg(F.sum("quantite").alias("unites")))
+    first, last = star.ventes.agg(F.min("date_id"), F.max("date_id")).first()
+    if last is None:
+        return months.select("categorie", "magasin_id", F.lit(0).alias("annee"), F.lit(0).alias("mois_num"), F.lit(0.0).alias("unites_prevues"))
+    end = last.year * 12 + last.month - 1
+    years = min((end - first.year * 12 - first.month + 2) // 12, 3)
+
+    def units(of: int) -> Column:
+        """Units of the twelve months that end ``of`` years before the last month."""
+        return F.coalesce(F.sum(F.when((F.col("idx") > end - 12 * of - 12) & (F.col("idx") <= end - 12 * of), F.col("unites"))), F.lit(0))
+
+    growth = F.coalesce(F.try_divide(units(0), units(1)), F.lit(1.0)) if years > 1 else F.lit(1.0)
+    category = months.groupBy("categorie").agg(growth.alias("croissance"))
+    season = (months.where(F.col("idx") > end - 12 * years).groupBy("categorie", (F.col("idx") % 12).alias("mois")).agg(F.sum("unites").alias("u"))
+              .withColumn("part", F.col("u") / F.sum("u").over(Window.partitionBy("categorie"))).drop("u"))
+    targets = (months.groupBy("categorie", "magasin_id").agg(units(0).alias("an"))
+               .withColumn("idx", F.explode(F.sequence(F.lit(end + 1), F.lit(end + horizon)))).withColumn("mois", F.col("idx") % 12))
+    part = F.coalesce("part", F.lit(0.0)) if years else F.lit(1 / 12)
+    return (targets.join(category, "categorie").join(season, ["categorie", "mois"], "left")
+            .select("categorie", "magasin_id", F.floor(F.col("idx") / 12).cast("int").alias("annee"), (F.col("mois") + 1).cast("int").alias("mois_num"),
+                    (F.col("an") * part * F.col("croissance")).alias("unites_prevues"))
             .orderBy("categorie", "magasin_id", "annee", "mois_num"))

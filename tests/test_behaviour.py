@@ -12,6 +12,7 @@ import pytest
 from etoile.plans.behaviour import category_price_elasticity, new_customer_return_curve, unusual_sales_days
 from etoile.plans.campaigns import campaign_product_recommendations
 from etoile.plans.load import Star
+from etoile.plans.planning import customer_segments, seasonal_demand_forecast
 from etoile.streaming.sales_stream import late_drop_counts, late_drop_counts_stream
 from feeds import feed
 
@@ -110,3 +111,31 @@ def test_late_lines_are_counted_per_lot(spark, scratch):
     for _ in range(2):  # a second run finds nothing new
         late_drop_counts_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint")
     assert sorted(map(tuple, late_drop_counts(spark, f"{scratch}/out").collect())) == [("20230109000000", 5, 2), ("20230110020000", 1, 0)]
+
+
+def test_forecast_beats_the_same_month_of_last_year(spark):
+    rng = random.Random(6)
+    sales, actual = [], defaultdict(int)
+    for n in range(0, 4 * 365 - 1, 3):  # four years from January 2023 on; sales grow by half each year and double in winter
+        for store in ("A", "B"):
+            units = round(20 * 1.5 ** (n / 365) * (2 if day(n).month in (11, 12, 1) else 1) * rng.uniform(0.7, 1.3))
+            sales.append((n, "1", 1, store, units, 1))
+            actual[store, day(n).year, day(n).month] += units
+    sales.append((30, "2", 1, "A", 500, 1))  # sold once, years ago
+    known = [x for x in sales if day(x[0]) < date(2026, 1, 1)]
+    found = {tuple(r)[:4]: r["unites_prevues"] for r in seasonal_demand_forecast(star_of(spark, known, [("1", "a"), ("2", "dead")]), horizon=11).collect()}
+    assert len(found) == 3 * 11 and all(found["dead", "A", 2026, m] == 0 for m in range(1, 12))
+    error = sum(abs(found["a", s, 2026, m] - actual[s, 2026, m]) for s in "AB" for m in range(1, 12))
+    naive = sum(abs(actual[s, 2025, m] - actual[s, 2026, m]) for s in "AB" for m in range(1, 12))
+    assert error < 0.5 * naive
+
+
+def test_planning_without_sales(spark):
+    assert seasonal_demand_forecast(star_of(spark, [])).count() == 0
+    assert customer_segments(star_of(spark, [])).count() == 0
+
+
+def test_the_best_customers_are_segment_zero(spark):
+    sales = [(n, "1", c, "S", 1, 500 if c < 5 else 1) for c in range(20) for n in range(0, 90 if c < 5 else 9, 9)]
+    found = {r["client_id"]: r["segment"] for r in customer_segments(star_of(spark, sales), k=2).collect()}
+    assert found == {c: int(c >= 5) for c in range(20)}
