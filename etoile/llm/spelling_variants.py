@@ -11,7 +11,8 @@ pairs.  Sequences of one fixed length make very uneven lists.  Here their length
    it.  If it can touch k of a word's sequences, both words of a pair have their first
    common one, in an order with the rarest first, among their first k + 1.  Only those go
    into the index.
-4. Words that meet in a list are compared in full.
+4. One edit leaves one half of a word as it is, so each list is split by the first and by the
+   last half of its words.  Words that meet in such a part are compared in full.
 
 The limit is below half the word's length, so that no edit touches all sequences and no
 pair is lost.  Words of two lengths are decomposed with the limit of the shorter.
@@ -86,11 +87,11 @@ def touched(parts: list[tuple[int, int]], length: int) -> int:
     return most
 
 
-def _entries(word: str, frequent: dict[str, int], shorter: int) -> Iterator[tuple[int, str]]:
-    """Start and letters of the sequences that index a word among words of ``shorter`` letters or one more."""
+def _entries(word: str, frequent: dict[str, int], shorter: int) -> list[str]:
+    """The sequences that index a word among words of ``shorter`` letters or one more."""
     parts = decompose(word, frequent, min((shorter - 1) // 2, LONGEST_SEQUENCE))
     rarest = sorted((frequent.get(word[a:b], 0), word[a:b], a) for a, b in parts)
-    return ((a, part) for _, part, a in rarest[:touched(parts, len(word)) + 1])
+    return [part for _, part, _ in rarest[:touched(parts, len(word)) + 1]]
 
 
 def _index(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
@@ -99,27 +100,26 @@ def _index(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBat
         rows = []
         for word in batch["word"].to_pylist():
             n = len(word)
-            rows += [(word, False, n, start, part) for start, part in _entries(word, frequent, n)]
-            if n > LEAST_LENGTH:  # against words with one letter less, whose sequences start at the same place or one before
-                rows += [(word, True, n - 1, start - k, part) for start, part in _entries(word, frequent, n - 1) for k in (0, 1)]
+            rows += [(word, False, n, part) for part in _entries(word, frequent, n)]
+            if n > LEAST_LENGTH:  # to meet the words with one letter less
+                rows += [(word, True, n - 1, part) for part in _entries(word, frequent, n - 1)]
         if rows:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["word", "longer", "length", "start", "part"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["word", "longer", "length", "part"])
 
 
 def near_words(work: Workspace, vocabulary: DataFrame) -> DataFrame:
     """(word, near) in both directions for all words of ``vocabulary(word)`` that are one edit apart."""
     frequent = work.spark.sparkContext.broadcast(frequent_sequences(work, vocabulary))
+    halves = F.expr("array(struct('first' side, left(word, length div 2) half), struct('last' side, right(word, length - length div 2) half))")
     index = work.store("index", (
-        vocabulary.select("word").mapInArrow(partial(_index, frequent=frequent), "word string, longer boolean, length long, start long, part string")
-        .select(F.xxhash64("length", "start", "part").alias("key"), "word", "longer",
-                F.hash(F.expr("left(word, length div 2)")).alias("head"), F.hash(F.expr("right(word, length - length div 2)")).alias("tail"))))
+        vocabulary.select("word").mapInArrow(partial(_index, frequent=frequent), "word string, longer boolean, length long, part string")
+        .select("length", "part", "word", "longer", F.inline(halves)).select(F.xxhash64("length", "part", "side", "half").alias("key"), "word", "longer")))
     frequent.destroy()
     one = index.where("not longer").drop("longer")
-    other = index.select("key", F.col("word").alias("near"), "longer", F.col("head").alias("near_head"), F.col("tail").alias("near_tail"))
-    one_half_equal = (F.col("head") == F.col("near_head")) | (F.col("tail") == F.col("near_tail"))  # one edit leaves the other half as it is
+    other = index.select("key", F.col("word").alias("near"), "longer")
     pairs = work.store("pairs", (
         one.join(other, "key")
-        .where(one_half_equal & (F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+        .where((F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
         .select("word", "near").distinct()))
     return pairs.union(pairs.select("near", "word"))
 

@@ -63,6 +63,4 @@ def test_words_one_edit_apart_share_an_index_entry(word, data):
     for other in (replaced, word[:at] + "a" + word[at:], word[:at] + "c" + word[at:]):
         entries = set(sv._entries(word, frequent, len(word)))
         meets = set(sv._entries(other, frequent, len(word)))
-        if len(other) > len(word):
-            meets |= {(start - 1, part) for start, part in meets}
         assert entries & meets
