@@ -33,7 +33,7 @@ LEAST_SCRIPT_SHARE = 0.01
 SURE_SHARE = 0.9
 SURE_MARGIN = 100.0
 #: Bytes of text judged at once; longer texts are judged in parts cut at white space.
-PART_BYTES = 300_000
+PART_BYTES = 1_000_000
 UNKNOWN = "und"
 
 _BITS = 17
@@ -169,11 +169,10 @@ class LanguageModel:
         starts, ends = _words(letters, offsets)
         if not len(starts):
             return np.zeros((len(offsets) - 1, len(self.langs))), *(np.empty(0, np.int64),) * 5
-        sums = np.zeros((len(data) + 1, len(self.langs)), np.float64)
-        for table_rows in _sequences(letters):
-            sums[1:] += self.scores[table_rows] * (letters > 0)[:, None]
-        np.cumsum(sums, axis=0, out=sums)
-        scores = (sums[ends] - sums[starts]).astype(np.float32) + self.excluded[_scripts(data, starts)]
+        places = np.flatnonzero(letters)
+        each = sum(self.scores[table_rows[places]] for table_rows in _sequences(letters))
+        # Only letters are left, so a word's run up to where the next one starts.
+        scores = np.add.reduceat(each, np.searchsorted(places, starts), axis=0) + self.excluded[_scripts(data, starts)]
         rows = np.searchsorted(starts, offsets)
         labels = self.label(scores, rows)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
