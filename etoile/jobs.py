@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etoile.model import CLIENTS, DIMENSIONS, LOCALISATION, PRODUITS, TABLES, TEMPS, VENTES, TableSpec
-from etoile.plans import affinity, approx, audit, behaviour, campaigns, customers, planning, reports
+from etoile.plans import affinity, approx, audit, behaviour, campaigns, communities, customers, names, planning, reports, sequences, summaries
 from etoile.plans.deliveries import delivery_rejects, load_deliveries
 from etoile.plans.load import LoadStopped, Star, load_star, load_table, lot_report, lots_up_to, read_star, replay_accepted
 from etoile.session import shared_folder
@@ -237,6 +237,10 @@ def product_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.product_name_collisions(dimension(spark, sf_dir, PRODUITS))
 
 
+def similar_catalogue_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return names.similar_catalogue_names(dimension(spark, sf_dir, PRODUITS))
+
+
 def category_price_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.category_price_stats(dimension(spark, sf_dir, PRODUITS))
 
@@ -301,6 +305,9 @@ campaign_product_recommendations = _on_star(campaigns.campaign_product_recommend
 category_price_elasticity = _on_star(behaviour.category_price_elasticity)
 new_customer_return_curve = _on_star(behaviour.new_customer_return_curve)
 unusual_sales_days = _on_star(behaviour.unusual_sales_days)
+product_communities = _on_star(communities.product_communities)
+purchase_sequences = _on_star(sequences.purchase_sequences)
+store_season_stock_levels = _on_star(planning.store_season_stock_levels)
 customer_segments = _on_star(planning.customer_segments)
 seasonal_demand_forecast = _on_star(planning.seasonal_demand_forecast)
 
@@ -309,6 +316,12 @@ def customer_age_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.customer_age_distribution(dimension(spark, sf_dir, CLIENTS))
 
 
+def store_period_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Baskets, customers and typical basket values per store over the last 7, 30, 90 and 365 days."""
+    wh = star_warehouse(spark, sf_dir)
+    summaries.refresh_summaries(wh)
+    return summaries.store_period_summary(wh)
+
 
 # -- streams ---------------------------------------------------------------------
 
@@ -378,3 +391,13 @@ def stream_late_line_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     late_line_alerts_stream(sales_stream(spark, f"{sf_dir}/{VENTES.feed}.parquet"), out,
                             wh.path("_checkpoints", "alerts"))
     return spark.read.parquet(out)
+
+
+def overdue_customer_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers who stay away much longer than their own rhythm suggests, from the stream."""
+    from etoile.streaming.customer_alerts import load_visits_stream, overdue_alerts, overdue_alerts_stream
+
+    wh, stream = _stream_setup(spark, sf_dir, "stream-overdue")
+    load_visits_stream(wh, stream, wh.path("visits"), wh.path("_checkpoints", "visits"))
+    overdue_alerts_stream(spark, wh.path("visits"), wh.path("alerts"), wh.path("_checkpoints", "alerts"))
+    return overdue_alerts(spark, wh.path("alerts"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etoile.plans.load import Star
+
 COLUMNS = {
     "dim_produits": ["produit_id", "designation", "categorie", "prix_ht", "fournisseur"],
     "dim_clients": ["client_id", "nom", "age", "ville", "categorie_client"],
@@ -66,3 +71,17 @@ def with_lot(feeds: dict[str, DataFrame], name: str, extra: DataFrame) -> dict[s
     out = dict(feeds)
     out[name] = feeds[name].unionByName(extra)
     return out
+
+
+def day(n: int) -> date:
+    """The date of a day number; day 0 is Monday, 2 January 2023."""
+    return date(2023, 1, 2) + timedelta(n)
+
+
+def star_of(spark: SparkSession, sales, products=(), clients=()) -> Star:
+    """A star with these sales: (day number, product, customer, store, units, amount)."""
+    rows = [(day(n), p, c, s, q, Decimal(str(a))) for n, p, c, s, q, a in sales]
+    return Star(
+        spark.createDataFrame(rows, "date_id date, produit_id string, client_id int, magasin_id string, quantite int, montant decimal(12,2)"),
+        spark.createDataFrame(list(products), "produit_id string, categorie string"),
+        spark.createDataFrame(list(clients), "client_id int, categorie_client string"), None, None)

@@ -3,33 +3,16 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date, timedelta
-from decimal import Decimal
+from datetime import date
 from statistics import median
 
 import pytest
 
 from etoile.plans.behaviour import category_price_elasticity, new_customer_return_curve, unusual_sales_days
 from etoile.plans.campaigns import campaign_product_recommendations
-from etoile.plans.load import Star
 from etoile.plans.planning import customer_segments, seasonal_demand_forecast
 from etoile.streaming.sales_stream import late_drop_counts, late_drop_counts_stream
-from feeds import feed
-
-START = date(2023, 1, 2)
-
-
-def day(n):
-    return START + timedelta(n)
-
-
-def star_of(spark, sales, products=(), clients=()):
-    """A star with these sales: (day number, product, customer, store, units, amount)."""
-    rows = [(day(n), p, c, s, q, Decimal(str(a))) for n, p, c, s, q, a in sales]
-    return Star(
-        spark.createDataFrame(rows, "date_id date, produit_id string, client_id int, magasin_id string, quantite int, montant decimal(12,2)"),
-        spark.createDataFrame(list(products), "produit_id string, categorie string"),
-        spark.createDataFrame(list(clients), "client_id int, categorie_client string"), None, None)
+from feeds import day, feed, star_of
 
 
 def test_recommends_what_is_bought_together(spark):
