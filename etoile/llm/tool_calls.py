@@ -7,8 +7,10 @@ A call's arguments may use the result of another call of its conversation, named
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from etoile.llm.workspace import Workspace
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float)}
 _REFERENCE = "$result"
+#: Turns of a conversation whose calls one task puts in order, and the most needs it holds at a time.
+TURNS, BLOCK = 10_000, 100_000
 
 
 def canonical(value: object) -> str:
@@ -91,27 +95,76 @@ def _read(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Iterat
             ["conv_id", "call_id", "turn", "tool", "arguments", "errors", "needs"])
 
 
-def _steps(work: Workspace, calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, step) of calls in topological order: a call's step follows those it needs.
+def _place(needs: dict[str, dict[str, int | None]]) -> dict[str, int]:
+    """The steps of calls, given the calls that each needs and the steps of those placed before.
 
-    Each round places the calls whose needs are all placed, so there are as many rounds
-    as steps.  Calls that need each other, or a call that is not there, get no step.
+    Calls that need one which is neither placed nor placeable here are left out.
     """
-    needs = work.store("needs", calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).distinct())
-    placed = work.store("step-0", calls.join(needs, ["conv_id", "call_id"], "left_anti")
-                        .select("conv_id", "call_id", F.lit(0).alias("step")).distinct())
-    steps, step, waiting = placed, 0, needs
-    while not placed.isEmpty() and not waiting.isEmpty():
-        step += 1
-        met = placed.select("conv_id", F.col("call_id").alias("needed"))
-        open_needs = work.store(f"open-{step}", waiting.join(met, ["conv_id", "needed"], "left_anti"))
-        placed = work.store(f"step-{step}", (
-            waiting.select("conv_id", "call_id").distinct().join(open_needs, ["conv_id", "call_id"], "left_anti")
-            .withColumn("step", F.lit(step))))
-        steps, waiting = steps.union(placed), open_needs
+    users, missing, earliest, steps = defaultdict(list), {}, {}, {}
+    for call, needed in needs.items():
+        unknown = [other for other, step in needed.items() if step is None]
+        missing[call] = len(unknown)
+        earliest[call] = 1 + max((step for step in needed.values() if step is not None), default=-1)
+        for other in unknown:
+            users[other].append(call)
+    ready = [call for call, count in missing.items() if not count]
+    while ready:
+        call = ready.pop()
+        steps[call] = earliest[call]
+        for user in users[call]:
+            earliest[user] = max(earliest[user], steps[call] + 1)
+            missing[user] -= 1
+            if not missing[user]:
+                ready.append(user)
     return steps
 
 
+def _place_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place the calls of one block after the other; rows come sorted by block."""
+    def placed() -> pa.RecordBatch:
+        steps = _place(needs)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block[0]] * len(steps), pa.int64()), pa.array(steps.keys(), pa.string()), pa.array(steps.values(), pa.int32())],
+            ["conv_id", "call_id", "step"])
+
+    block, needs = None, {}
+    for batch in batches:
+        for conv_id, part, call_id, needed, step in zip(*(batch[c].to_pylist() for c in ("conv_id", "part", "call_id", "needed", "step"))):
+            if block != (conv_id, part):
+                if needs:
+                    yield placed()
+                block, needs = (conv_id, part), {}
+            needs.setdefault(call_id, {})[needed] = step
+    if needs:
+        yield placed()
+
+
+def _steps(work: Workspace, calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, step) of calls in topological order: a call's step is one more than the last of those it needs.
+
+    The calls of TURNS neighbouring turns are placed together in one task, however long their
+    chain; if they have more than BLOCK needs, they are shared among several tasks.  Each round
+    passes the steps found on to the other tasks of the conversation.  Calls that need each other, or a call that is not there, get no step.
+    """
+    key = ["conv_id", "call_id"]
+    needs = work.store("needs", calls.select(*key, "turn", F.explode("needs").alias("needed")).groupBy(*key, "needed").agg(F.min("turn").alias("turn")))
+    placed = work.store("step-0", calls.join(needs, key, "left_anti").select(*key, F.lit(0).alias("step")).distinct())
+    calls_at = needs.groupBy(*key).agg(F.floor(F.coalesce(F.min("turn"), F.lit(0)) / TURNS).alias("turns"), F.count("*").alias("n"))
+    shares = calls_at.groupBy("conv_id", "turns").agg(F.ceil(F.sum("n") / BLOCK).alias("shares"))
+    parts = calls_at.join(shares, ["conv_id", "turns"]).select(*key, F.xxhash64("turns", F.pmod(F.xxhash64("call_id"), "shares")).alias("part"))
+    waiting = needs.drop("turn").join(parts, key).withColumn("step", F.lit(None).cast("int"))
+    steps = placed
+    for turn in count(1):
+        met = placed.select("conv_id", F.col("call_id").alias("needed"), F.col("step").alias("found"))
+        waiting = work.store(f"waiting-{turn}", waiting.join(placed.select(key), key, "left_anti").join(met, ["conv_id", "needed"], "left")
+                             .select(*key, "needed", "part", F.coalesce("step", "found").alias("step")))
+        placed = work.store(f"step-{turn}", waiting.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part")
+                            .mapInArrow(_place_blocks, "conv_id long, call_id string, step int"))
+        if placed.isEmpty():
+            return steps
+        steps = steps.union(placed)
+
+
 def _quoted(name: str) -> Column:
     """A text column as a JSON string, or null."""
     return F.coalesce(F.expr(f"substring(to_json(array({name})), 2, length(to_json(array({name}))) - 2)"), F.lit("null"))
