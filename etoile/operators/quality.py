@@ -55,15 +55,26 @@ def clean(spec: TableSpec, raw: DataFrame) -> DataFrame:
     return df
 
 
+def _spread(df: DataFrame, where: Column) -> Column:
+    """A join or window key that is 0, but scatters the rows ``where`` over many tasks.
+
+    It keeps rows that match nothing anyway, such as those without a customer, from meeting in one task.
+    """
+    return F.when(where, F.xxhash64(*df.columns)).otherwise(0)
+
+
 def with_reference_flags(df: DataFrame, spec: TableSpec, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Add one boolean per foreign key: true when the code exists in the stored dimension.
 
     The dimension side is its distinct key set, so the join never multiplies
-    fact rows; Spark broadcasts it when its size allows and shuffles otherwise.
+    fact rows; Spark broadcasts it when its size allows and shuffles otherwise,
+    spreading the rows without a code.
     """
     for fk in spec.foreign_keys:
         dim_key = dims[fk.table].select(F.col(fk.column).alias(f"_ref_{fk.column}")).distinct()
-        df = (df.join(dim_key, df[fk.column] == dim_key[f"_ref_{fk.column}"], "left")
+        code = F.struct(df[fk.column].alias("code"), _spread(df, F.col(fk.column).isNull()).alias("part"))
+        stored = F.struct(dim_key[f"_ref_{fk.column}"].alias("code"), F.lit(0).cast("long").alias("part"))
+        df = (df.join(dim_key, code == stored, "left")
                 .withColumn(f"_has_{fk.column}", F.col(f"_ref_{fk.column}").isNotNull())
                 .drop(f"_ref_{fk.column}"))
     return df
@@ -87,7 +98,7 @@ def tag(spec: TableSpec, raw: DataFrame, dims: Mapping[str, DataFrame] | None =
         df = df.drop(*[f"_has_{k.column}" for k in spec.foreign_keys])
 
     survivor = F.col("always_reason").isNull()
-    same_key = Window.partitionBy(LOT, *spec.key)
+    same_key = Window.partitionBy(LOT, *spec.key, _spread(df, ~survivor))
     dup = F.count(F.when(survivor, F.lit(1))).over(same_key) > 1
     rules = [(r.broken(), r.reason) for r in (*spec.limits, *spec.checks)] + [(dup, "duplicate_key")]
     df = df.withColumn("violation", F.when(survivor, _first(*rules)))

@@ -13,6 +13,8 @@ from etoile.session import stored
 
 #: Rounds in a row without a better division, after which the moves of a level end.
 PATIENCE = 3
+#: A rise in modularity below this counts as none.
+LEAST_RISE = 1e-4
 
 
 def basket_links(sales: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def _best_groups(links: DataFrame) -> tuple[DataFrame, float]:
     for turn in count():
         groups = stored(_moved(links, degrees, groups, weight, turn), "groups")
         reached = modularity(links, groups)
-        idle = 0 if reached > highest + 1e-6 else idle + 1
+        idle = 0 if reached > highest + LEAST_RISE else idle + 1
         if reached > highest:
             best, highest = groups, reached
         if idle == PATIENCE:
@@ -86,7 +88,7 @@ def product_communities(star: Star) -> DataFrame:
     found, before = stored(products.select("produit_id", F.col("produit_id").alias("noeud")), "communities"), None
     while not links.isEmpty():
         groups, reached = _best_groups(links)
-        if before is not None and reached <= before + 1e-6:
+        if before is not None and reached <= before + LEAST_RISE:
             break
         before = reached
         found = stored(found.join(groups.withColumnRenamed("a", "noeud"), "noeud", "left")
