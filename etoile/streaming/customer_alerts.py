@@ -2,21 +2,15 @@
 
 Two streams run one after the other.  The first loads the sales that arrive before their day
 closes and hands on the visits of every lot that loaded.  The second keeps a few numbers per
-customer and wakes up when the day closes on which a customer is overdue.  Both resume from their
-checkpoints, so each alert is given once.
+customer and gives an alert when the day closes on which a customer is overdue.  Both resume from
+their checkpoints, so each alert is given once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date, timedelta
-from functools import partial
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from etoile.model import VENTES
 from etoile.plans.load import load_table, stored_batches
@@ -25,12 +19,10 @@ from etoile.streaming.sales_stream import _dims, _run, too_late
 
 VISITS = "client_id int, jour int, horloge timestamp"
 ALERTS = "client_id int, derniere_visite date, alerte_le date, ecart_moyen double"
-#: First visit, last closed visit, closed visits, whether the last one can still raise an alert, visits on open days.
-STATE = "premiere int, derniere int, visites int, attendu boolean, ouvertes array<int>"
-_EPOCH = date(1970, 1, 1)
-_DAY_MS = 86_400_000
-#: The watermark stays this far behind the clock, so that lots received later on the same day are not late.
-_BEHIND_MS = 1_000
+#: Per customer, a row for its last closed visit: its day, the first visit, the closed visits, and whether it can still
+#: raise an alert.  Visits on open days have only their day.  The row without a customer holds the last closed day.
+STATE = "client_id int, jour int, premiere int, visites int, attendu boolean"
+_COLUMNS = ("client_id", "jour", "premiere", "visites", "attendu")
 
 
 def load_visits_stream(wh: Warehouse, stream: DataFrame, out: str, checkpoint: str, days: int = 7) -> StreamingQuery:
@@ -54,41 +46,41 @@ def load_visits_stream(wh: Warehouse, stream: DataFrame, out: str, checkpoint: s
     return _run(stream, apply, checkpoint, "customer_visits")
 
 
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, facteur: float, days: int) -> Iterator[pd.DataFrame]:
-    """Take in a customer's visits, close the days that the watermark has passed and yield due alerts."""
-    first, last, visits, waiting, still_open = state.get if state.exists else (0, 0, 0, False, [])
-    still_open = set(still_open)
-    for rows in batches:
-        still_open.update(int(day) for day in rows["jour"].dropna() if not visits or day > last)
-    if pd.isna(key[0]) or not (visits or still_open):
-        return
-    closed = (state.getCurrentWatermarkMs() + _BEHIND_MS) // _DAY_MS - days - 1  # the last closed day
-    alerts = []
-
-    def overdue() -> int:
-        """The first day more than ``facteur`` mean gaps after the last closed visit."""
-        return last + int(facteur * (last - first) // (visits - 1)) + 1
-
-    def alert() -> None:
-        alerts.append((int(key[0]), _EPOCH + timedelta(last), _EPOCH + timedelta(overdue()), (last - first) / (visits - 1)))
-
-    for day in sorted(d for d in still_open if d <= closed):
-        if waiting and day >= overdue():
-            alert()
-        first, last, visits = (first if visits else day), day, visits + 1
-        waiting = visits >= 3
-        still_open.remove(day)
-    # A visit on an open day cannot come before a day whose eve is closed.
-    if waiting and overdue() - 1 <= closed:
-        alert()
-        waiting = False
-    state.update((first, last, visits, waiting, sorted(still_open)))
-    next_days = [min(still_open)] if still_open else []
-    next_days += [overdue() - 1] if waiting else []
-    if next_days:  # wake up once the watermark passes the end of the next day that matters
-        state.setTimeoutTimestamp(max((min(next_days) + days + 1) * _DAY_MS - 2 * _BEHIND_MS, state.getCurrentWatermarkMs() + 1))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["client_id", "derniere_visite", "alerte_le", "ecart_moyen"])
+def _followed(customers: DataFrame, batch: DataFrame, facteur: float, days: int) -> DataFrame:
+    """What is known of the customers after a batch of visits: each row of STATE, with an alert where one is due."""
+    received = batch.agg(F.max(F.unix_date(F.to_date("horloge")))).first()[0]
+    before = customers.where("client_id is null").agg(F.max("jour")).first()[0]
+    closed = max(day for day in (received - days - 1, before) if day is not None)  # the last closed day
+
+    known = customers.where("client_id is not null")
+    arrived = batch.where("client_id is not null and jour is not null").select("client_id", "jour")
+    visits = known.where("visites is null").select("client_id", "jour").union(arrived).distinct()
+    rows = known.where("visites is not null").unionByName(visits, allowMissingColumns=True)
+    of_customer = Window.partitionBy("client_id")
+    rows = (rows.withColumn("fermee", F.max(F.when(F.col("visites").isNotNull(), F.col("jour"))).over(of_customer))
+            .where("visites is not null or fermee is null or jour > fermee"))
+
+    so_far = of_customer.orderBy("jour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select(
+        "client_id", "jour", (F.col("jour") <= closed).alias("close"), F.lead("jour").over(of_customer.orderBy("jour")).alias("suivante"),
+        F.min(F.coalesce("premiere", "jour")).over(so_far).alias("premiere"),
+        F.sum(F.coalesce("visites", F.lit(1))).over(so_far).cast("int").alias("visites"), "attendu")
+    gaps, span = F.col("visites") - 1, F.col("jour") - F.col("premiere")
+    reach = F.lit(facteur).cast("double") * span
+    # The first day more than `facteur` mean gaps after the visit; the remainder goes first, so that no quotient is rounded up.
+    overdue = F.col("jour") + F.try_divide(reach - F.try_mod(reach, gaps.cast("double")), gaps).cast("int") + 1
+    rows = (rows.withColumn("attendu", F.col("close") & F.coalesce("attendu", F.col("visites") >= 3)).withColumn("retard", overdue)
+            .withColumn("alerte", F.col("attendu") & (F.col("retard") - 1 <= closed) & (F.col("suivante").isNull() | (F.col("suivante") >= F.col("retard")))))
+    last = F.col("close") & (F.col("suivante").isNull() | (F.col("suivante") > closed))
+    is_open = ~F.col("close")
+    followed = rows.where(last | is_open | F.col("alerte")).select(
+        "client_id", "jour", F.when(~is_open, F.col("premiere")).alias("premiere"), F.when(~is_open, F.col("visites")).alias("visites"),
+        F.when(~is_open, F.col("attendu") & ~F.col("alerte")).alias("attendu"), (last | is_open).alias("garde"),
+        F.when(F.col("alerte"), F.struct(
+            F.date_from_unix_date("jour").alias("derniere_visite"), F.date_from_unix_date("retard").alias("alerte_le"),
+            (span / gaps).alias("ecart_moyen"))).alias("alerte"))
+    clock = batch.sparkSession.createDataFrame([(None, closed, True)], "client_id int, jour int, garde boolean")
+    return followed.unionByName(clock, allowMissingColumns=True)
 
 
 def overdue_alerts_stream(spark: SparkSession, visits: str, out: str, checkpoint: str, facteur: float = 3, days: int = 7) -> StreamingQuery:
@@ -98,16 +90,23 @@ def overdue_alerts_stream(spark: SparkSession, visits: str, out: str, checkpoint
     so far and ``alerte_le`` the first day more than ``facteur`` times as many days after the visit.
     The alert is given once the day before is closed, ``days`` days after it ends.  Lots must
     arrive in the order in which they were received.
+
+    What is known of the customers is kept beside the checkpoint, one folder for each batch.  A batch
+    that runs again after a stop starts from the folder before its own and replaces what it wrote.
     """
-    stream = spark.readStream.schema(VISITS).parquet(visits).select("client_id", "jour", "horloge")
-    alerts = stream.withWatermark("horloge", f"{_BEHIND_MS} milliseconds").groupBy("client_id").applyInPandasWithState(
-        partial(_follow, facteur=facteur, days=days), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    query = (alerts.writeStream.queryName("overdue_customers").format("parquet").outputMode("append")
-             .option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    def customers(epoch_id: int) -> str:
+        return f"{checkpoint}/customers/epoch={epoch_id}"
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        before = (spark.read.parquet(customers(epoch_id - 1)).where("garde").select(*_COLUMNS) if epoch_id
+                  else spark.createDataFrame([], STATE))
+        _followed(before, batch, facteur, days).write.mode("overwrite").parquet(customers(epoch_id))
+        (spark.read.parquet(customers(epoch_id)).where("alerte is not null").select("client_id", "alerte.*")
+         .write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}"))
+
+    return _run(spark.readStream.schema(VISITS).parquet(visits).select("client_id", "jour", "horloge"), apply, checkpoint, "overdue_customers")
 
 
 def overdue_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts given so far."""
-    return spark.read.schema(ALERTS).parquet(out)
+    return spark.read.schema(ALERTS).parquet(out).drop("epoch")

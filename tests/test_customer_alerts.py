@@ -1,9 +1,12 @@
 """Alerts on overdue customers, from made-up visits that arrive in several runs, against a plain computation."""
 
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from etoile.sources.warehouse import Warehouse
 from etoile.streaming.customer_alerts import VISITS, load_visits_stream, overdue_alerts, overdue_alerts_stream
 from etoile.streaming.sales_stream import load_dimensions
@@ -57,3 +60,17 @@ def test_visits_are_those_of_loaded_lots(spark, scratch):
     load_visits_stream(wh, stream, f"{scratch}/visits", f"{scratch}/checkpoint")
     rows = spark.read.schema(VISITS).parquet(f"{scratch}/visits").selectExpr("client_id", "date_from_unix_date(jour)", "date(horloge)").collect()
     assert sorted((c or 0, str(d), str(clock)) for c, d, clock in rows) == [(0, "None", "2022-04-16"), (2, "2022-02-01", "2022-04-16")]
+
+
+def test_customers_are_followed_by_joint_steps_not_one_by_one(spark, scratch):
+    """100,000 made-up customers, each with four visits, take seconds."""
+    clock = EPOCH + timedelta(19_200)
+    rows = spark.range(400_000).selectExpr("cast(id % 100000 as int) as client_id", "cast(19000 + 7 * (id div 100000) as int) as jour")
+    rows.withColumn("horloge", F.lit(clock)).write.parquet(f"{scratch}/visits/epoch=0")
+    began = time.monotonic()
+    overdue_alerts_stream(spark, f"{scratch}/visits", f"{scratch}/alerts", f"{scratch}/checkpoint")
+    took = time.monotonic() - began
+    found = overdue_alerts(spark, f"{scratch}/alerts").groupBy("derniere_visite", "alerte_le", "ecart_moyen").count().collect()
+    day = EPOCH.date()
+    assert [tuple(r) for r in found] == [(day + timedelta(19_021), day + timedelta(19_043), 7.0, 100_000)]
+    assert took < 30
