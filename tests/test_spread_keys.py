@@ -33,3 +33,23 @@ def test_sales_without_customer_do_not_meet_in_one_task(spark):
     assert reasons == {"missing:client_id": 2000, "duplicate_key": 1000}
     for counts in (tasks, spread):
         assert len(counts) == 8 and max(counts.values()) < 500
+
+
+def test_codes_of_a_large_dimension_are_checked_without_moving_the_sales(spark, monkeypatch):
+    dims = golden_feeds(spark)
+    stored = {spec.name: quality.clean(spec, dims[spec.feed]).select(*spec.columns) for spec in DIMENSIONS}
+    sales = [("2022-01-01", "1", client, "S1", "1", "5.00", None) for client in ("1", "2", "987654", None)]
+    monkeypatch.setattr(quality, "BROADCAST_CODES", 1)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        customers = replace(VENTES, foreign_keys=tuple(fk for fk in VENTES.foreign_keys if fk.table == CLIENTS.name))
+        checked = quality.with_reference_flags(quality.clean(VENTES, feed(spark, "ventes", sales)), customers, stored)
+        assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+        found = {r["client_id"]: r["_has_client_id"] for r in checked.collect()}
+        monkeypatch.setattr(quality, "BROADCAST_CODES", 0)  # now the unknown codes are too many as well
+        shuffled = quality.with_reference_flags(quality.clean(VENTES, feed(spark, "ventes", sales)), customers, stored)
+        assert found == {r["client_id"]: r["_has_client_id"] for r in shuffled.collect()} == {1: True, 2: True, 987654: False, None: False}
+    finally:
+        spark.conf.set(setting, before)
