@@ -81,19 +81,23 @@ def store_season_stock_levels(star: Star, service: float = 0.95) -> DataFrame:
     quarter of its last day, all years together, and counts even without a sale.  Returns
     magasin_id, produit_id, trimestre, niveau (at least 1) and demande_max, the highest demand of
     any week.  Only weeks with sales become rows; the others are counted from the calendar.
+
+    The days on which a store sold a product are brought together once, at most one row per day;
+    all later steps stay in the same task.
     """
-    sold = star.ventes.groupBy("magasin_id", "produit_id", "date_id").agg(F.sum("quantite").alias("unites"))
+    sold = (star.ventes.groupBy("magasin_id", "produit_id", "date_id").agg(F.sum("quantite").alias("unites"))
+            .repartition("magasin_id", "produit_id"))
     span = star.ventes.agg(F.date_add(F.min("date_id"), 6).alias("du"), F.max("date_id").alias("au")).where("du <= au")
     ends = span.select(F.explode(F.sequence("du", "au")).alias("fin"))
     weeks = ends.groupBy(F.quarter("fin").alias("trimestre")).agg(F.count("*").alias("semaines"))
     demand = (sold.select("magasin_id", "produit_id", "unites", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(6)), lambda n: F.date_add("date_id", n))).alias("fin"))
-        .groupBy("magasin_id", "produit_id", "fin").agg(F.sum("unites").alias("demande")).join(ends, "fin", "left_semi"))
+        .groupBy("magasin_id", "produit_id", "fin").agg(F.sum("unites").alias("demande")).join(F.broadcast(ends), "fin", "left_semi"))
     series = ["magasin_id", "produit_id", "trimestre"]
     levels = demand.groupBy("magasin_id", "produit_id", F.quarter("fin").alias("trimestre"), "demande").agg(F.count("*").alias("n"))
     group = Window.partitionBy(series)
     above = F.coalesce(F.sum("n").over(group.orderBy(F.desc("demande")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    met = (levels.withColumn("au_dessus", above).withColumn("avec_vente", F.sum("n").over(group)).join(weeks, "trimestre")
+    met = (levels.withColumn("au_dessus", above).withColumn("avec_vente", F.sum("n").over(group)).join(F.broadcast(weeks), "trimestre")
            .withColumn("suffit", (F.col("semaines") - F.col("au_dessus")) / F.col("semaines") >= service)
            .withColumn("sans_stock", (F.col("semaines") - F.col("avec_vente")) / F.col("semaines") >= service))
     return met.where("not sans_stock").groupBy(series).agg(
