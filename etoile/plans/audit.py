@@ -15,6 +15,7 @@ from etoile.model import CLIENTS, PRODUITS, TABLES, VENTES
 from etoile.operators import quality
 from etoile.operators.upsert import latest_per_key
 from etoile.plans.load import Star, replay_accepted
+from etoile.session import stored
 from etoile.sources.sinks import read_lots_csv
 from etoile.sources.warehouse import Warehouse
 
@@ -85,12 +86,16 @@ def orphan_sales(raw_ventes: DataFrame, star: Star) -> DataFrame:
 
 def duplicate_sale_keys(raw_ventes: DataFrame, star: Star) -> DataFrame:
     """Sale keys repeated within one lot among its clean, referenced lines."""
-    tagged = quality.tag(VENTES, raw_ventes, _dims(star)).filter(F.col("always_reason").isNull())
-    return (tagged.groupBy("lot_id", *VENTES.key)
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count_distinct("quantite", "montant").alias("_versions"))
-            .filter(F.col("occurrences") >= 2)
-            .select("lot_id", *VENTES.key, "occurrences", (F.col("_versions") == 1).alias("identiques")))
+    lines = quality.clean(VENTES, raw_ventes)
+    lines = lines.filter(~F.greatest(*[F.col(c).isNull() for c in VENTES.required]))
+    # Whether the codes are known depends on the key alone, so only repeated keys are looked up.
+    repeated = (lines.groupBy("lot_id", *VENTES.key)
+                .agg(F.count(F.lit(1)).alias("occurrences"),
+                     ((F.min("quantite") == F.max("quantite")) & (F.min("montant") == F.max("montant"))).alias("identiques"))
+                .filter(F.col("occurrences") >= 2))
+    known = quality.with_reference_flags(stored(repeated, "repeated-keys"), VENTES, _dims(star))
+    return (known.filter(F.least(*[F.col(f"_has_{fk.column}") for fk in VENTES.foreign_keys]))
+            .select("lot_id", *VENTES.key, "occurrences", "identiques"))
 
 
 # -- the stored star ---------------------------------------------------------------

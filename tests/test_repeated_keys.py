@@ -2,6 +2,8 @@
 
 from etoile.model import DIMENSIONS, VENTES
 from etoile.operators import quality
+from etoile.plans.audit import duplicate_sale_keys
+from etoile.plans.load import Star
 from feeds import feed, golden_feeds
 
 SALES = [
@@ -30,3 +32,10 @@ def test_repeated_keys_are_found_without_moving_whole_rows(spark):
     expected = quality.tag(VENTES, sales, dims).select(columns)
     assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, expected.collect()))
     assert found.where("violation = 'duplicate_key'").count() == 3
+
+
+def test_only_repeated_keys_are_looked_up_in_the_dimensions(spark):
+    dims = dimensions(spark)
+    repeated = duplicate_sale_keys(feed(spark, "ventes", SALES), Star(ventes=None, **dims))
+    assert "Window" not in plan(repeated)
+    assert {(r["produit_id"], r["client_id"], r["occurrences"], r["identiques"]) for r in repeated.collect()} == {("1", 1, 2, True), ("2", 1, 2, False)}
