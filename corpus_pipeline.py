@@ -16,6 +16,7 @@ from etoile.llm.packing import pack, token_pieces
 from etoile.llm.queries import word_tokenizer
 from etoile.llm.secrets import redact_secrets
 from etoile.llm.workspace import Workspace, small
+from etoile.session import bound_batches
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -28,6 +29,7 @@ def unused_name(docs: DataFrame, name: str) -> str:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter; fill in a missing ``lang`` and correct a clearly wrong one, if any document has one."""
+    bound_batches(spark)
     written = docs.where(has_letter(F.col("text")))
     return fill_languages(spark, written, train_language_model(spark, written, lambda doc_id: F.lit(True)))
 
@@ -43,6 +45,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    bound_batches(spark)
     text_hash = unused_name(docs, "text_hash")
     copies = Workspace(spark, "near-copies").store("dropped", (
         near_duplicates(spark, docs).where("not kept").select("doc_id", F.col("text_hash").alias(text_hash))))
@@ -51,11 +54,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts; no document is dropped."""
+    bound_batches(spark)
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, in pieces, with their places in the training sequences."""
+    bound_batches(spark)
     pieces = Workspace(spark, "token-pieces").store("pieces", (
         token_pieces(docs, word_tokenizer()).withColumn("piece_id", F.monotonically_increasing_id())))
     return pack(spark, pieces.drop("ids")).join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
