@@ -23,8 +23,7 @@ def purchase_sequences(star: Star, ecart_max: int = 30, min_support: float = 0.0
     only extended by products that often follow its last one, since every part of a frequent
     sequence is frequent.
     """
-    days = stored(star.ventes.groupBy("client_id", "produit_id").agg(F.collect_set("date_id").alias("jours")), "purchase-days")
-    customers = days.select("client_id").distinct().count()
+    customers = star.ventes.select("client_id").distinct().count()
 
     def frequent(rows: DataFrame, key: str) -> DataFrame:
         found = rows.groupBy(key).agg(F.count("*").alias("clients")).withColumn("support", F.col("clients") / F.lit(customers))
@@ -33,6 +32,9 @@ def purchase_sequences(star: Star, ecart_max: int = 30, min_support: float = 0.0
     def ends(earlier: str, later: str) -> Column:
         return F.filter(later, lambda day: F.exists(earlier, lambda before: F.date_diff(day, before).between(1, ecart_max)))
 
+    # A product has at least as many sales as customers, so most rare products go before any customer's days are gathered.
+    sold = star.ventes.join(frequent(star.ventes, "produit_id"), "produit_id", "left_semi").select("client_id", "produit_id", "date_id")
+    days = stored(sold.groupBy("client_id", "produit_id").agg(F.collect_set("date_id").alias("jours")), "purchase-days")
     bought = stored(days.join(frequent(days, "produit_id"), "produit_id", "left_semi").select("client_id", "produit_id", "jours"), "frequent-purchases")
     held = bought.select("client_id", F.array("produit_id").alias("sequence"), F.col("jours").alias("fins"))
     levels: list[DataFrame] = []

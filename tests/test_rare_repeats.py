@@ -2,12 +2,32 @@
 
 from etoile import session
 from etoile.operators.baskets import BASKET_KEY, basket_items, baskets
+from etoile.plans import sequences
 from feeds import star_of
 
 
+def noted(monkeypatch, module) -> dict:
+    """The tables that ``module`` stores from now on, by name."""
+    tables, store = {}, module.stored
+
+    def keep(table, name):
+        tables.setdefault(name, store(table, name))
+        return tables[name] if name in ("purchase-days", "basket-items") else store(table, name)
+
+    monkeypatch.setattr(module, "stored", keep)
+    return tables
+
+
 def test_baskets_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_GROUPING", 5)
     sales = star_of(spark, [(n % 7, p, n % 4, "S", 1, 2) for n in range(28) for p in "ab"]).ventes
     found = baskets(sales)
     assert found.rdd.getNumPartitions() == basket_items(sales).rdd.getNumPartitions() == 12
     assert {(r["valeur"], r["lignes"], r["unites"]) for r in found.collect()} == {(4, 2, 2)} and found.count() == 28
+
+
+def test_only_products_with_enough_sales_are_followed_by_customer(spark, monkeypatch):
+    tables = noted(monkeypatch, sequences)
+    sales = [(n, "often", c, "S", 1, 1) for c in range(25) for n in (1, 5)] + [(3, f"rare-{c}", c, "S", 1, 1) for c in range(25)]
+    assert [tuple(r) for r in sequences.purchase_sequences(star_of(spark, sales)).collect()] == [(["often", "often"], 2, 25, 1.0)]
+    assert {r["produit_id"] for r in tables["purchase-days"].collect()} == {"often"}
