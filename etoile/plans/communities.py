@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etoile.operators.baskets import BASKET_KEY, basket_items
@@ -19,7 +19,9 @@ LEAST_RISE = 1e-4
 
 def basket_links(sales: DataFrame) -> DataFrame:
     """(a, b, poids) in both directions: the number of baskets that hold both products."""
-    items = stored(basket_items(sales), "basket-items")
+    # Most baskets hold one product and link nothing, so only the others are written and joined.
+    held = basket_items(sales).withColumn("produits", F.count("*").over(Window.partitionBy(*BASKET_KEY)))
+    items = stored(held.where("produits > 1").drop("produits"), "basket-items")
     return (items.withColumnRenamed("produit_id", "a").join(items.withColumnRenamed("produit_id", "b"), list(BASKET_KEY))
             .where("a <> b").groupBy("a", "b").agg(F.count("*").alias("poids")))
 

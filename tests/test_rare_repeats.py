@@ -31,3 +31,11 @@ def test_only_products_with_enough_sales_are_followed_by_customer(spark, monkeyp
     sales = [(n, "often", c, "S", 1, 1) for c in range(25) for n in (1, 5)] + [(3, f"rare-{c}", c, "S", 1, 1) for c in range(25)]
     assert [tuple(r) for r in sequences.purchase_sequences(star_of(spark, sales)).collect()] == [(["often", "often"], 2, 25, 1.0)]
     assert {r["produit_id"] for r in tables["purchase-days"].collect()} == {"often"}
+
+
+def test_baskets_of_one_product_are_not_kept_for_links(spark, monkeypatch):
+    tables = noted(monkeypatch, communities)
+    sales = [(1, "a", 1, "S", 1, 1), (1, "b", 1, "S", 1, 1), (2, "a", 1, "S", 1, 1), (1, "b", 2, "S", 1, 1)]
+    links = communities.basket_links(star_of(spark, sales).ventes)
+    assert {tuple(r) for r in links.collect()} == {("a", "b", 1), ("b", "a", 1)}
+    assert tables["basket-items"].select(*BASKET_KEY).distinct().count() == 1
