@@ -1,8 +1,11 @@
 """Steps over sales whose keys seldom repeat: what they keep in memory, write and move; made-up sales."""
 
+from pyspark.sql import functions as F
+
 from etoile import session
+from etoile.functions.cleaning import clean_text, strip_text, truncate_to_int
 from etoile.operators.baskets import BASKET_KEY, basket_items, baskets
-from etoile.plans import sequences
+from etoile.plans import communities, sequences
 from feeds import star_of
 
 
@@ -39,3 +42,16 @@ def test_baskets_of_one_product_are_not_kept_for_links(spark, monkeypatch):
     links = communities.basket_links(star_of(spark, sales).ventes)
     assert {tuple(r) for r in links.collect()} == {("a", "b", 1), ("b", "a", 1)}
     assert tables["basket-items"].select(*BASKET_KEY).distinct().count() == 1
+
+
+def test_outer_white_space_goes_without_a_regular_expression(spark):
+    spaces = [chr(n) for n in range(0x3001) if chr(n).isspace() and not 0x1C <= n <= 0x1F]
+    rows = spark.createDataFrame([(f"{s}{s}a{s}b{s}",) for s in spaces], "x string")
+    assert len(spaces) == 25 and {r[0] for r in rows.select(strip_text("x")).collect()} == {f"a{s}b" for s in spaces}
+    assert "regexp" not in str(clean_text("x"))
+
+
+def test_plain_digits_and_other_numbers_become_the_same_integers(spark):
+    texts = {"24": 24, " +7 ": 7, "24.9": 24, "-2.5": -2, "1e2": 100, "2147483648": None, "12d": None, "NaN": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "x string").select("x", F.struct(truncate_to_int("x").alias("n")).alias("y"))
+    assert {r["x"]: r["y"]["n"] for r in rows.collect()} == texts
