@@ -12,7 +12,9 @@ pairs.  Sequences of one fixed length make very uneven lists.  Here their length
    common one, in an order with the rarest first, among their first k + 1.  Only those go
    into the index.
 4. One edit leaves one half of a word as it is, so each list is split by the first and by the
-   last half of its words.  Words that meet in such a part are compared in full.
+   last half of its words.  Most words that meet in such a part differ at several places.  The
+   other half is cut again, and only words that also agree before or after that cut are
+   compared in full.
 
 The limit is below half the word's length, so that no edit touches all sequences and no
 pair is lost.  Words of two lengths are decomposed with the limit of the shorter.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etoile.llm.workspace import Workspace
@@ -107,20 +109,37 @@ def _index(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["word", "longer", "length", "part"])
 
 
-def near_words(work: Workspace, vocabulary: DataFrame) -> DataFrame:
-    """(word, near) in both directions for all words of ``vocabulary(word)`` that are one edit apart."""
+def _short_hash(text: str) -> Column:
+    return F.expr(f"cast(hash({text}) & 32767 as smallint)")
+
+
+def index_words(work: Workspace, vocabulary: DataFrame) -> DataFrame:
+    """The stored index: words one edit apart share a ``key`` and what lies ``before`` or ``after`` its cut."""
     frequent = work.spark.sparkContext.broadcast(frequent_sequences(work, vocabulary))
-    halves = F.expr("array(struct('first' side, left(word, length div 2) half), struct('last' side, right(word, length - length div 2) half))")
+    halves = F.expr("""array(struct('first' side, left(word, length div 2) half, length * 3 div 4 cut),
+                             struct('last' side, right(word, length - length div 2) half, length div 4 cut))""")
     index = work.store("index", (
         vocabulary.select("word").mapInArrow(partial(_index, frequent=frequent), "word string, longer boolean, length long, part string")
-        .select("length", "part", "word", "longer", F.inline(halves)).select(F.xxhash64("length", "part", "side", "half").alias("key"), "word", "longer")))
+        .select("length", "part", "word", "longer", F.inline(halves))
+        .select(F.xxhash64("length", "part", "side", "half").alias("key"), "word", "longer",
+                _short_hash("left(word, cut)").alias("before"), _short_hash("right(word, length - cut)").alias("after"))))
     frequent.destroy()
+    return index
+
+
+def candidates(index: DataFrame) -> DataFrame:
+    """(word, near) for the words to compare in full; a pair may occur repeatedly."""
     one = index.where("not longer").drop("longer")
-    other = index.select("key", F.col("word").alias("near"), "longer")
+    other = index.select("key", F.col("word").alias("near"), "longer", F.col("before").alias("near_before"), F.col("after").alias("near_after"))
+    # Numbers are compared first: far more pairs meet here than are near.
+    agree = (F.col("before") == F.col("near_before")) | (F.col("after") == F.col("near_after"))
+    return one.join(other, "key").where(agree & (F.col("longer") | (F.col("word") < F.col("near")))).select("word", "near")
+
+
+def near_words(work: Workspace, vocabulary: DataFrame) -> DataFrame:
+    """(word, near) in both directions for all words of ``vocabulary(word)`` that are one edit apart."""
     pairs = work.store("pairs", (
-        one.join(other, "key")
-        .where((F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
-        .select("word", "near").distinct()))
+        candidates(index_words(work, vocabulary)).where(F.levenshtein("word", "near", 1) == 1).distinct()))
     return pairs.union(pairs.select("near", "word"))
 
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from etoile.llm import spelling_variants as sv
+from etoile.llm.workspace import Workspace
 
 
 def one_edit(a, b):
@@ -43,6 +44,16 @@ def test_variants_are_those_of_comparing_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == plain_variants(words)
 
 
+def test_words_that_differ_at_several_places_are_not_compared_in_full(spark):
+    words = ["formation" + a + b for a in "abcdefgh" for b in ("xyzuvw", "uvwxyz", "zyxwvu", "wzuyvx")]
+    words += ["formationa" + "xyzuvq", "formationa" + "xyzuv"]
+    work = Workspace(spark, "test-candidates")
+    found = {frozenset(r) for r in sv.candidates(sv.index_words(work, spark.createDataFrame([(w,) for w in words], "word string"))).collect()}
+    near = {frozenset((a, b)) for a in words for b in words if one_edit(a, b)}
+    assert near <= found
+    assert len(found) < len(words) * (len(words) - 1) / 4
+
+
 def test_no_words(spark):
     assert sv.spelling_variants(spark, spark.createDataFrame([], "word string")).count() == 0
 
