@@ -1,8 +1,8 @@
 """Customer and basket analytics over the stored star.
 
-Per-customer results are aggregates keyed by ``client_id`` (partial
-aggregation before the shuffle, so a very loyal customer is no hot spot); the
-reference date of recency measures is a scalar subquery, not a join.
+Per-customer results are aggregates keyed by ``client_id``, over baskets where
+these matter, so a very loyal customer is no hot spot; the reference date of
+recency measures is a scalar subquery, not a join.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from etoile.operators.baskets import baskets
+from etoile.operators.baskets import baskets, customer_baskets
 from etoile.plans.load import Star
 
 CA = "chiffre_affaires"
@@ -99,7 +99,7 @@ def customer_cohort_retention(star: Star) -> DataFrame:
 
 def customer_main_store(star: Star) -> DataFrame:
     """Each buying customer's store with the most of its baskets, and its loyalty to it."""
-    per_store = baskets(star.ventes).groupBy("client_id", "magasin_id").agg(
+    per_store = customer_baskets(star.ventes).groupBy("client_id", "magasin_id").agg(
         F.count(F.lit(1)).alias("n"))
     # min_by over (-baskets, store): most baskets first, then the smallest store code.
     g = per_store.groupBy("client_id").agg(

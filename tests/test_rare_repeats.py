@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from etoile import session
 from etoile.functions.cleaning import clean_text, strip_text, truncate_to_int
 from etoile.operators.baskets import BASKET_KEY, basket_items, baskets
-from etoile.plans import communities, sequences
+from etoile.plans import communities, customers, sequences
 from feeds import star_of
 
 
@@ -29,6 +29,14 @@ def test_baskets_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
     assert {(r["valeur"], r["lignes"], r["unites"]) for r in found.collect()} == {(4, 2, 2)} and found.count() == 28
 
 
+def test_results_per_customer_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_GROUPING", 5)
+    star = star_of(spark, [(n, "a", c, s, 1, 2) for c in range(20) for n, s in ((1, "S"), (2, "S"), (2, "T"))])
+    for report in (customers.customer_main_store,):
+        assert report(star).rdd.getNumPartitions() == 12
+    assert {tuple(r)[1:] for r in customers.customer_main_store(star).collect()} == {("S", 2, 3, 2 / 3, 2)}
+
+
 def test_only_products_with_enough_sales_are_followed_by_customer(spark, monkeypatch):
     tables = noted(monkeypatch, sequences)
     sales = [(n, "often", c, "S", 1, 1) for c in range(25) for n in (1, 5)] + [(3, f"rare-{c}", c, "S", 1, 1) for c in range(25)]
