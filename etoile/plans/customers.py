@@ -18,7 +18,7 @@ CA = "chiffre_affaires"
 
 def purchase_frequency(star: Star) -> DataFrame:
     """Baskets per customer who bought anything, most first."""
-    return (baskets(star.ventes).groupBy("client_id").agg(F.count(F.lit(1)).alias("baskets"))
+    return (customer_baskets(star.ventes).groupBy("client_id").agg(F.count(F.lit(1)).alias("baskets"))
             .orderBy(F.desc("baskets"), "client_id"))
 
 
@@ -42,7 +42,7 @@ def _last_sale_date(star: Star):
 
 def customer_rfm(star: Star) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, as of the last sale date."""
-    per = baskets(star.ventes).groupBy("client_id").agg(
+    per = customer_baskets(star.ventes).groupBy("client_id").agg(
         F.max("date_id").alias("derniere_visite"),
         F.count(F.lit(1)).alias("frequence"),
         F.sum("valeur").alias("montant_total"))
@@ -55,7 +55,7 @@ def customer_rfm(star: Star) -> DataFrame:
 
 def top_customers(star: Star, k: int = 100) -> DataFrame:
     """The k customers with the highest revenue, with their category and basket count."""
-    per = baskets(star.ventes).groupBy("client_id").agg(
+    per = customer_baskets(star.ventes).groupBy("client_id").agg(
         F.sum("valeur").alias(CA), F.count(F.lit(1)).alias("paniers"))
     top = per.orderBy(F.desc(CA), "client_id").limit(k)
     top = top.join(star.clients.select("client_id", "categorie_client"), "client_id", "left")

@@ -32,7 +32,7 @@ def test_baskets_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
 def test_results_per_customer_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_GROUPING", 5)
     star = star_of(spark, [(n, "a", c, s, 1, 2) for c in range(20) for n, s in ((1, "S"), (2, "S"), (2, "T"))])
-    for report in (customers.customer_main_store,):
+    for report in (customers.customer_main_store, customers.customer_rfm):
         assert report(star).rdd.getNumPartitions() == 12
     assert {tuple(r)[1:] for r in customers.customer_main_store(star).collect()} == {("S", 2, 3, 2 / 3, 2)}
 
